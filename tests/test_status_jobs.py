@@ -31,6 +31,7 @@ CASES = [
     ("subscription_match", J.subscription_match, J.SUBSCRIPTION_MATCH_SQL),
     ("message_encode", J.message_encode, J.MESSAGE_ENCODE_SQL),
     ("status_publish", J.status_publish, J.STATUS_PUBLISH_SQL),
+    ("message_validation", J.message_validation, J.MESSAGE_VALIDATION_SQL),
 ]
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(data_dir(f))]

@@ -371,3 +371,22 @@ FROM statuses
 WHERE lang = 'en' AND text IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL
   AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
 """
+
+
+MESSAGE_VALIDATION_SQL = """
+WITH r AS (SELECT topic, partition, "offset", key, value,
+                  CASE WHEN value IS NULL THEN 'null_value'
+                       WHEN octet_length(value) = 0 THEN 'empty_value'
+                       WHEN try(decode(value)) IS NULL THEN 'invalid_utf8' END AS bad
+           FROM messages),
+firsts AS (SELECT topic, partition, key, value, min("offset") AS first_offset
+           FROM r WHERE bad IS NULL GROUP BY topic, partition, key, value),
+tagged AS (SELECT r.topic, r.partition, r."offset",
+                  coalesce(r.bad, CASE WHEN r."offset" > f.first_offset THEN 'retry' ELSE 'ok' END) AS issue
+           FROM r LEFT JOIN firsts f
+             ON r.bad IS NULL AND f.topic = r.topic AND f.partition = r.partition
+            AND f.key IS NOT DISTINCT FROM r.key AND f.value = r.value)
+SELECT topic, partition, issue, CAST(count(*) AS BIGINT) AS records,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM tagged GROUP BY topic, partition, issue
+"""

@@ -71,14 +71,16 @@ def embeddings(spark, tables_dir):
     return read_table(spark, tables_dir, "embeddings")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None):
-    """Read the ``name`` table files of ``folder`` as a file stream.
+def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None = None,
+                 max_files_per_trigger: int | None = None):
+    """Read the ``name`` table's files under ``folder`` as a file stream.
 
-    A file stream watches a folder, so new Parquet files matching
-    ``<name>*.parquet`` are picked up as they land.
+    A file stream watches a folder (``folder`` may itself be a glob such as
+    ``landing/*``); files whose names match ``glob`` (default ``<name>*.parquet``)
+    are picked up as they land.
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+              .option("pathGlobFilter", glob or f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
