@@ -25,7 +25,7 @@ def rows(df):
 
 @pytest.fixture(scope="module")
 def batch_counts(spark):
-    return rows(S.polarity_counts_batch(spark, TABLES))
+    return rows(S.record_polarity_windows(spark, TABLES))
 
 
 def test_stream_counts_equal_batch(spark, batch_counts, capsys):
@@ -108,7 +108,7 @@ def test_stream_publish_keeps_every_delivery(spark):
 def test_record_counts_match_sql(spark, folder):
     from conftest import assert_same, duck
     tables = data_dir(folder)
-    assert_same(S.polarity_counts_batch(spark, tables), duck(tables), S.STREAM_POLARITY_COUNTS_SQL)
+    assert_same(S.record_polarity_windows(spark, tables), duck(tables), S.STREAM_POLARITY_COUNTS_SQL)
 
 
 def test_stream_sql_statements(spark):

@@ -95,8 +95,12 @@ def stream_bounded_run(spark: SparkSession, tables_dir: str, duration: float = R
                                duration=duration, run_once=run_once, console=False)
 
 
-def polarity_counts_batch(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Batch form of the streaming counts over every record of the topic."""
+def record_polarity_windows(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Lexicon words per 10-second window of record time over every record of the topic.
+
+    The batch form of the streaming counts, for backfills and for checking a
+    stream's history: each record counts, producer retries included.
+    """
     from valence.streaming.scoring import message_window_counts
     return message_window_counts(T.messages(spark, tables_dir), _lexicon(spark, tables_dir), topic)
 

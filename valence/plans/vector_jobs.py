@@ -169,17 +169,38 @@ def _corpora(tokens: DataFrame) -> list[str]:
     return sorted(r["corpus"] for r in tokens.select("corpus").distinct().collect())
 
 
+def word2vec_partitions(spark: SparkSession, tokens: int) -> int:
+    """Training partitions for ``tokens`` training tokens.
+
+    One partition per ``TOKENS_PER_PARTITION`` tokens, at most the cluster's
+    parallelism and ``MAX_PARTITIONS``: each partition trains its own copy of
+    the vectors and the copies are merged after every pass, so more copies
+    train faster but blur the vectors.
+    """
+    cap = min(spark.sparkContext.defaultParallelism, MAX_PARTITIONS)
+    return int(max(1, min(cap, tokens // TOKENS_PER_PARTITION)))
+
+
+TOKENS_PER_PARTITION = 20_000
+MAX_PARTITIONS = 64
+
+
 def fit_corpus_models(spark: SparkSession, tables_dir: str, seed: int = 0, train_only: bool = False,
-                      vector_size: int = embedding.VECTOR_SIZE):
+                      vector_size: int = embedding.VECTOR_SIZE, partitions: int | None = None):
     """{corpus: Word2VecModel}, one fit per corpus on its thinned, shuffled token sequences."""
     tokens = corpus_jobs.corpus_tokens_frame(spark, tables_dir)
     if train_only:
         tokens = tokens.where(F.col("split") == "train")
-    sequences = _training_sequences(tokens, seed)
+    sequences = _training_sequences(tokens, seed).persist()
+    sizes = {r["corpus"]: r["n"] for r in
+             sequences.groupBy("corpus").agg(F.sum(F.size("tokens")).alias("n")).collect()}
     models = {}
-    for corpus in _corpora(tokens):
+    for corpus in sorted(sizes):
         ordered = sequences.where(F.col("corpus") == corpus).orderBy("rank")
-        models[corpus] = embedding.fit_word_vectors(ordered, seed=seed, vector_size=vector_size)
+        parts = partitions or word2vec_partitions(spark, sizes[corpus] or 0)
+        models[corpus] = embedding.fit_word_vectors(ordered, seed=seed, vector_size=vector_size,
+                                                    partitions=parts)
+    sequences.unpersist()
     return models
 
 
