@@ -114,6 +114,7 @@ def test_record_counts_match_sql(spark, folder):
 def test_stream_sql_statements(spark):
     from conftest import assert_same, duck
     con = duck(TABLES)
+    assert_same(S.message_roundtrip(spark, TABLES), con, S.MESSAGE_ROUNDTRIP_SQL)
     assert_same(S.stream_running_totals(spark, TABLES), con, S.STREAM_RUNNING_TOTALS_SQL)
     assert_same(S.stream_message_quarantine(spark, TABLES), con, S.STREAM_MESSAGE_QUARANTINE_SQL)
     assert_same(S.stream_status_publish(spark, TABLES), con, S.STREAM_STATUS_PUBLISH_SQL)

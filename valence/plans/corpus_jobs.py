@@ -18,7 +18,7 @@ from valence.functions.text import LOWER_ASCII, UPPER_ASCII, corpus_tokens
 from valence.operators import evaluation, features, naive_bayes, quality
 from valence.operators.logistic import fit_penalised_logistic
 from valence.operators.ordering import bucketed_row_number, hash_bucket, uniform_hash
-from valence.session import work_dir
+from valence.session import cut_lineage, work_dir
 from valence.sources import tables as T
 from valence.sources.corpus import load_corpus, read_written_corpus, write_corpus
 
@@ -183,7 +183,19 @@ class BinaryFeatureSet:
     tokens: DataFrame
     sizes: DataFrame
     doc_freq: DataFrame
-    vocab: DataFrame
+    _vocab: DataFrame | None = None
+
+    @property
+    def vocab(self) -> DataFrame:
+        """The selected words, materialised once: model fitting and scoring read them many times.
+
+        The vocabulary is model-sized, so writing it to the shared checkpoint
+        folder is cheap and spares every later action the aggregation over
+        all training tokens.
+        """
+        if self._vocab is None:
+            self._vocab = cut_lineage(features.feature_vocabulary(self.doc_freq, self.sizes))
+        return self._vocab
 
     def present(self) -> DataFrame:
         return features.binary_features(self.tokens, self.vocab)
@@ -194,8 +206,7 @@ def binary_feature_set(spark: SparkSession, tables_dir: str) -> BinaryFeatureSet
     tokens = features.tokenize_corpus(docs)
     sizes = features.class_sizes(docs)
     doc_freq = features.document_frequency(tokens, T.stop_words(spark, tables_dir))
-    vocab = features.feature_vocabulary(doc_freq, sizes)
-    return BinaryFeatureSet(docs, tokens, sizes, doc_freq, vocab)
+    return BinaryFeatureSet(docs, tokens, sizes, doc_freq)
 
 
 def class_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -302,3 +302,35 @@ FROM statuses
 WHERE lang = 'en' AND text IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL
   AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
 """
+
+
+# --- publish and read back ----------------------------------------------------------------
+
+PUBLISHED_SCHEMA = "status_id bigint, key binary, value binary, topic string"
+
+
+def message_roundtrip(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
+                      work: str | None = None) -> DataFrame:
+    """Publish every post text once as a UTF-8 record, read the records back as a stream and decode them.
+
+    Returns status_id and the decoded text, which equals the original text
+    byte for byte (the end-to-end check of the encode, sink, source and decode
+    steps).
+    """
+    from valence.operators.scoring import dedup_statuses
+    from valence.sources.messages import encode_statuses, write_record_folder
+    from valence.functions.text import decode_utf8
+
+    work = _work(spark, work, "message_roundtrip")
+    posts = dedup_statuses(T.statuses(spark, tables_dir).where(F.col("text").isNotNull()), ["text"])
+    write_record_folder(encode_statuses(posts).withColumn("topic", F.lit(topic)), f"{work}/topic")
+    stream = (spark.readStream.schema(PUBLISHED_SCHEMA).option("pathGlobFilter", "*.parquet")
+              .parquet(f"{work}/topic"))
+    decoded = stream.where(F.col("topic") == topic).select("status_id", decode_utf8("value").alias("text"))
+    query = (decoded.writeStream.format("parquet").option("path", f"{work}/decoded")
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    runner.run_bounded(query, None)
+    return spark.read.schema("status_id bigint, text string").parquet(f"{work}/decoded")
+
+
+MESSAGE_ROUNDTRIP_SQL = "SELECT DISTINCT status_id, text FROM statuses WHERE text IS NOT NULL"
