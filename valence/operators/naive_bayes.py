@@ -45,13 +45,7 @@ def bernoulli_model(vocab: DataFrame, sizes: DataFrame) -> DataFrame:
                     (n_pos / (n_pos + n_neg)).alias("prior_pos")))
 
 
-def bernoulli_log_odds(model: DataFrame, docs: DataFrame, present: DataFrame,
-                       keep: list[str] = ("label",)) -> DataFrame:
-    """doc_id, corpus, keep..., log_odds, prediction for each row of ``docs``.
-
-    ``present`` holds (doc_id, corpus, word) for every feature word a document
-    contains (the sparse binary vector).
-    """
+def _terms(model: DataFrame):
     tp, tn = F.col("theta_pos"), F.col("theta_neg")
     absent_term = _log_ratio(1 - tp, 1 - tn)
     prior = F.col("prior_pos")
@@ -59,14 +53,50 @@ def bernoulli_log_odds(model: DataFrame, docs: DataFrame, present: DataFrame,
                   .otherwise(_log_ratio(prior, 1 - prior)))
     base = model.groupBy("corpus").agg((F.first(prior_term) + F.sum(absent_term)).alias("base"))
     weights = model.select("corpus", "word", (_log_ratio(tp, tn) - absent_term).alias("delta"))
-    doc_sums = (present.join(bounded_broadcast(weights, 5_000_000), ["corpus", "word"])
-                .groupBy("doc_id").agg(F.sum("delta").alias("delta")))
+    return base, weights
+
+
+def _present_sums(present: DataFrame, weights: DataFrame) -> DataFrame:
+    return (present.join(bounded_broadcast(weights, 5_000_000), ["corpus", "word"])
+            .groupBy("doc_id").agg(F.sum("delta").alias("delta")))
+
+
+def _with_prediction(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("prediction", F.when(F.col("log_odds") > 0, 1).otherwise(0).cast("int"))
+
+
+def bernoulli_log_odds(model: DataFrame, docs: DataFrame, present: DataFrame,
+                       keep: list[str] = ("label",)) -> DataFrame:
+    """doc_id, corpus, keep..., log_odds, prediction for each row of ``docs``.
+
+    ``present`` holds (doc_id, corpus, word) for every feature word a document
+    contains (the sparse binary vector).
+    """
+    base, weights = _terms(model)
     scored = (docs.select("doc_id", "corpus", *keep)
-              .join(F.broadcast(base), "corpus")
-              .join(doc_sums, "doc_id", "left")
+              .join(F.broadcast(base), "corpus")          # one row per corpus
+              .join(_present_sums(present, weights), "doc_id", "left")
               .select("doc_id", "corpus", *keep,
                       (F.col("base") + F.coalesce(F.col("delta"), F.lit(0.0))).alias("log_odds")))
-    return scored.withColumn("prediction", F.when(F.col("log_odds") > 0, 1).otherwise(0).cast("int"))
+    return _with_prediction(scored)
+
+
+def bernoulli_log_odds_one_model(model: DataFrame, docs: DataFrame, present: DataFrame,
+                                 keep: list[str] = ()) -> DataFrame:
+    """As :func:`bernoulli_log_odds` for documents all scored by one corpus's model.
+
+    The model's constant term is a single number, so it is added as a literal
+    instead of being joined to every document.
+    """
+    base, weights = _terms(model)
+    rows = base.collect()
+    if len(rows) != 1:
+        raise ValueError(f"expected the model of one corpus, got {len(rows)}")
+    scored = (docs.select("doc_id", *keep)
+              .join(_present_sums(present, weights), "doc_id", "left")
+              .select("doc_id", *keep,
+                      (F.lit(float(rows[0]["base"])) + F.coalesce(F.col("delta"), F.lit(0.0))).alias("log_odds")))
+    return _with_prediction(scored)
 
 
 def finite_vectors(rows: DataFrame, vector_col: str = "embedding") -> DataFrame:

@@ -406,12 +406,13 @@ def status_classification(spark: SparkSession, tables_dir: str, corpus: str = "s
     model = naive_bayes.bernoulli_model(vocab, sizes)
     posts = (T.statuses(spark, tables_dir).where(F.col("lang") == "en")
              .select("status_id", "created_at", "text"))
-    posts = posts.dropDuplicates(["status_id"])
-    docs = posts.select(F.col("status_id").alias("doc_id"), F.lit(corpus).alias("corpus"),
-                        F.lit(None).cast("int").alias("label"), "created_at",
+    docs = posts.select(F.col("status_id").alias("doc_id"), F.lit(corpus).alias("corpus"), "created_at",
                         corpus_tokens("text").alias("tokens"))
-    present = features.binary_features(docs, vocab)
-    scored = naive_bayes.bernoulli_log_odds(model, docs, present, keep=["created_at"])
+    # Copies of a post are identical rows: collapse the narrow present-word and
+    # (post, time) rows rather than shuffling the texts.
+    present = features.binary_features(docs, vocab).dropDuplicates(["doc_id", "word"])
+    once = docs.select("doc_id", "created_at").dropDuplicates(["doc_id"])
+    scored = naive_bayes.bernoulli_log_odds_one_model(model, once, present, keep=["created_at"])
     return scored.select(F.col("doc_id").alias("status_id"), "created_at", "log_odds", "prediction")
 
 
