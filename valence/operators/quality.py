@@ -81,24 +81,26 @@ def corpus_issues(lines: DataFrame) -> DataFrame:
 
     First reason wins: unlabelled (an unsup.txt file), bad_path (any other
     unlabelled path), blank (no tokens), repeat (same text as a labelled line
-    of the same corpus with a smaller doc_id).
+    of the same corpus with a smaller doc_id). The first three need only the
+    line itself; only labelled, non-blank lines take part in the repeat join,
+    so the many blank lines never pile onto one join key.
     """
-    labelled = is_labelled_path("path")
     corpus = F.regexp_extract("path", r"^([^/]+)/", 1)
-    keyed = lines.select("doc_id", "path", "text", labelled.alias("labelled"),
+    keyed = lines.select("doc_id", "path", "text", is_labelled_path("path").alias("labelled"),
                          corpus.alias("corpus"),
                          (F.size(corpus_tokens("text")) == 0).alias("blank"))
-    firsts = (keyed.where("labelled")
-              .groupBy("corpus", "text").agg(F.min("doc_id").alias("first_doc")))
-    joined = keyed.join(firsts, ["corpus", "text"], "left")
-    reason = _first_reason(
+    row_reason = _first_reason(
         (F.col("path").endswith("/unsup.txt"), "unlabelled"),
         (~F.col("labelled"), "bad_path"),
         (F.col("blank"), "blank"),
-        (F.col("doc_id") > F.col("first_doc"), "repeat"),
     )
-    return (joined.select("doc_id", "path", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    by_row = keyed.select("doc_id", "path", row_reason.alias("reason")).where(F.col("reason").isNotNull())
+    candidates = keyed.where(F.col("labelled") & ~F.col("blank")).select("doc_id", "path", "corpus", "text")
+    firsts = candidates.groupBy("corpus", "text").agg(F.min("doc_id").alias("first_doc"))
+    repeats = (candidates.join(firsts, ["corpus", "text"])
+               .where(F.col("doc_id") > F.col("first_doc"))
+               .select("doc_id", "path", F.lit("repeat").alias("reason")))
+    return by_row.unionByName(repeats)
 
 
 def lexicon_overlap(lexicon: DataFrame) -> DataFrame:
