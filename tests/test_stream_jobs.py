@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,3 +130,63 @@ def test_decode_repairs_only_invalid_bytes(spark):
         value = bytes(r["value"]) if r["value"] is not None else b""
         assert got[(r["partition"], r["offset"])].replace("�", "") == \
             value.decode("utf-8", "ignore").replace("�", "")
+
+
+def _write_records(folder, name, rows):
+    """One Parquet file of broker records: (seconds after the start, text)."""
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    table = pa.table({
+        "key": pa.array([None] * len(rows), pa.binary()),
+        "value": pa.array([t.encode() for _, t in rows], pa.binary()),
+        "topic": ["social.posts"] * len(rows),
+        "partition": pa.array([0] * len(rows), pa.int32()),
+        "offset": pa.array(list(range(len(rows))), pa.int64()),
+        "timestamp": pa.array([t0 + dt.timedelta(seconds=s) for s, _ in rows], pa.timestamp("us", tz="UTC")),
+        "timestampType": pa.array([0] * len(rows), pa.int32()),
+    })
+    os.makedirs(folder, exist_ok=True)
+    pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
+
+
+def test_watermark_drops_records_behind_it(spark, scratch):
+    import datetime as dt
+    folder = os.path.join(scratch, "late_records")
+    lexicon = T.lexicon_entries(spark, TABLES).where("polarity = 'positive' AND word NOT LIKE ';%' AND word <> ''")
+    word = sorted(r["word"] for r in lexicon.select("word").distinct().collect() if r["word"].islower())[0]
+    lexicon_dir = os.path.join(folder, "lexicon_entries.parquet")
+    T.lexicon_entries(spark, TABLES).write.mode("overwrite").parquet(lexicon_dir)
+    # Invented records: the first file reaches second 200, the second holds a
+    # record far ahead (moving the watermark) and one far behind it.
+    _write_records(folder, "messages-1", [(100, word), (105, f"{word} x"), (200, "plain text")])
+    time.sleep(1.5)       # the file source orders new files by modification time
+    _write_records(folder, "messages-2", [(1000, word), (50, word)])
+    got = S.stream_watermark_windows(spark, folder, lateness="60 seconds",
+                                     work=os.path.join(scratch, "late_work"), max_files_per_trigger=1)
+    rows = {(r["window_start"], r["polarity"]): r["n"] for r in got.collect()}
+    t0 = dt.datetime(2026, 3, 2)
+    assert rows[(t0 + dt.timedelta(seconds=100), "positive")] == 2
+    assert rows[(t0 + dt.timedelta(seconds=200), "positive")] == 0
+    assert (t0 + dt.timedelta(seconds=50), "positive") not in rows
+
+
+def test_hot_copy_and_hot_window_stay_exact(spark, scratch):
+    """One post delivered as a third of all rows and one crowded window still count exactly."""
+    import datetime as dt
+    from conftest import assert_same, duck
+    folder = os.path.join(scratch, "skewed")
+    statuses = T.statuses(spark, TABLES)
+    hot = statuses.where("lang = 'en' AND text IS NOT NULL").orderBy("status_id").limit(1)
+    n = statuses.count()
+    copies = hot.select("*", F.explode(F.sequence(F.lit(1), F.lit(n // 2))).alias("_copy")).drop("_copy")
+    crowded = (statuses.where("lang = 'en'").dropDuplicates(["status_id"]).limit(500)
+               .withColumn("status_id", F.col("status_id") + F.lit(10 ** 15))
+               .withColumn("created_at", F.lit(dt.datetime(2026, 3, 4, 12, 0, 5))))
+    statuses.unionByName(copies).unionByName(crowded).repartition(8) \
+        .write.mode("overwrite").parquet(os.path.join(folder, "statuses.parquet"))
+    T.lexicon_entries(spark, TABLES).write.mode("overwrite").parquet(os.path.join(folder, "lexicon_entries.parquet"))
+    assert_same(J.english_polarity_windows(spark, folder), duck(folder), J.ENGLISH_POLARITY_WINDOWS_SQL)
+    assert_same(J.lexicon_scores(spark, folder), duck(folder), J.LEXICON_SCORES_SQL)

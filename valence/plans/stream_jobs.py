@@ -170,15 +170,23 @@ def stream_status_polarity_windows(spark: SparkSession, tables_dir: str, latenes
 
 
 def stream_watermark_windows(spark: SparkSession, tables_dir: str, lateness: str = "1 minute",
-                             topic: str = DEFAULT_TOPIC, work: str | None = None) -> DataFrame:
+                             topic: str = DEFAULT_TOPIC, work: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """10-second counts that close a window once the watermark passes its end.
 
     Records arriving more than ``lateness`` behind the newest record time are
-    dropped; closed windows are appended to a Parquet sink exactly once.
+    dropped before counting; closed windows are appended to a Parquet sink
+    exactly once.
     """
     work = _work(spark, work, "stream_watermark_windows")
-    records = T.stream_table(spark, tables_dir, "messages")
-    texts = message_texts(records, topic).withWatermark("timestamp", lateness)
+    records = (T.stream_table(spark, tables_dir, "messages", max_files_per_trigger=max_files_per_trigger)
+               .where(F.col("topic") == topic)
+               .withWatermark("timestamp", lateness)
+               # (topic, partition, offset) names a record; de-duplicating on it drops
+               # records behind the watermark (an aggregation alone only may drop them)
+               # and absorbs records delivered again, with state bounded by the lateness.
+               .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+    texts = message_texts(records, topic)
     scored = scored_rows(texts, _lexicon(spark, tables_dir), "timestamp", "text", event_time=True)
     counts = (scored.groupBy(F.window("timestamp", f"{WINDOW_SECONDS} seconds").alias("w"), "polarity")
               .agg(F.sum("n").cast("long").alias("n"))
