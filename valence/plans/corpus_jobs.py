@@ -110,7 +110,8 @@ def stop_word_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 STOP_WORD_REMOVAL_SQL = f"""
 WITH {_DOCS_CTE}, sw AS (SELECT list(word) AS words FROM stop_words WHERE word IS NOT NULL)
-SELECT doc_id, [t FOR t IN tokens IF NOT list_contains(sw.words, t)] AS tokens FROM tok, sw
+SELECT doc_id, list_filter(tokens, lambda t: NOT list_contains(words, t)) AS tokens
+FROM tok LEFT JOIN sw ON true
 """
 
 
@@ -429,7 +430,7 @@ sm AS (SELECT * FROM model WHERE corpus = 'short_posts'),
 sb AS (SELECT base FROM nb_base WHERE corpus = 'short_posts'),
 sd AS (SELECT p.status_id, sum(ln(theta_pos / theta_neg) - ln((1 - theta_pos) / (1 - theta_neg))) AS d
        FROM spres p JOIN sm ON sm.word = p.word GROUP BY p.status_id)
-SELECT status_id, created_at, base + coalesce(d, 0) AS log_odds,
-       CAST(CASE WHEN base + coalesce(d, 0) > 0 THEN 1 ELSE 0 END AS INTEGER) AS prediction
-FROM stok CROSS JOIN sb LEFT JOIN sd USING (status_id)
+SELECT status_id, created_at, (SELECT base FROM sb) + coalesce(d, 0) AS log_odds,
+       CAST(CASE WHEN (SELECT base FROM sb) + coalesce(d, 0) > 0 THEN 1 ELSE 0 END AS INTEGER) AS prediction
+FROM stok LEFT JOIN sd USING (status_id)
 """

@@ -62,8 +62,9 @@ w AS (SELECT epoch_us(created_at) - (epoch_us(created_at) % {width}) AS ws,
              sum(positive) AS positive, sum(negative) AS negative
       FROM scores WHERE {where} GROUP BY 1)
 SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + {width}) AS window_end,
-       p.polarity, CAST(CASE p.polarity WHEN 'positive' THEN positive ELSE negative END AS BIGINT) AS n
-FROM w, (VALUES ('positive'), ('negative')) p(polarity)
+       'positive' AS polarity, CAST(positive AS BIGINT) AS n FROM w
+UNION ALL
+SELECT make_timestamp(ws), make_timestamp(ws + {width}), 'negative', CAST(negative AS BIGINT) FROM w
 """
 
 
@@ -104,9 +105,9 @@ def polarity_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 POLARITY_UNPIVOT_SQL = f"""
 WITH {_SCORES_CTE}
-SELECT status_id, created_at, p.polarity,
-       CASE p.polarity WHEN 'positive' THEN positive ELSE negative END AS n
-FROM scores, (VALUES ('positive'), ('negative')) p(polarity)
+SELECT status_id, created_at, 'positive' AS polarity, positive AS n FROM scores
+UNION ALL
+SELECT status_id, created_at, 'negative', negative FROM scores
 """
 
 
@@ -317,9 +318,9 @@ tok AS (SELECT status_id, lang, lon, lat, {_tokens_sql('text')} AS tokens FROM s
 subs AS (SELECT sub_id, topic, languages, bbox,
                 CASE WHEN track IS NULL THEN NULL ELSE [lower(w) FOR w IN track] END AS track
          FROM subscriptions WHERE active)
-SELECT sub_id, topic, status_id FROM subs, tok
-WHERE (languages IS NULL OR list_contains(languages, lang))
-  AND (bbox IS NULL OR (lon IS NOT NULL AND lat IS NOT NULL
+SELECT sub_id, topic, status_id
+FROM subs JOIN tok ON (languages IS NULL OR list_contains(languages, lang))
+WHERE (bbox IS NULL OR (lon IS NOT NULL AND lat IS NOT NULL
        AND lon BETWEEN bbox.west AND bbox.east AND lat BETWEEN bbox.south AND bbox.north))
   AND (track IS NULL OR len(list_intersect(tokens, track)) > 0)
 """

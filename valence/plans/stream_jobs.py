@@ -279,10 +279,12 @@ rec AS (SELECT topic, partition, "offset", epoch_us("timestamp") - (epoch_us("ti
         FROM messages WHERE topic = 'social.posts'),
 hits AS (SELECT x.ws, l.polarity FROM (SELECT ws, unnest(tokens) AS w FROM rec) x JOIN lex l ON l.word = x.w),
 win AS (SELECT DISTINCT ws FROM rec),
-counts AS (SELECT w.ws, p.polarity, CAST(count(h.polarity) AS BIGINT) AS n
-           FROM win w CROSS JOIN (VALUES ('positive'), ('negative')) p(polarity)
-           LEFT JOIN hits h ON h.ws = w.ws AND h.polarity = p.polarity
-           GROUP BY w.ws, p.polarity)
+hc AS (SELECT ws, count(*) FILTER (WHERE polarity = 'positive') AS p,
+              count(*) FILTER (WHERE polarity = 'negative') AS q
+       FROM hits GROUP BY ws),
+counts AS (SELECT ws, 'positive' AS polarity, CAST(coalesce(p, 0) AS BIGINT) AS n FROM win LEFT JOIN hc USING (ws)
+           UNION ALL
+           SELECT ws, 'negative', CAST(coalesce(q, 0) AS BIGINT) FROM win LEFT JOIN hc USING (ws))
 """
 
 STREAM_POLARITY_COUNTS_SQL = f"""

@@ -59,8 +59,8 @@ ll AS (SELECT e.vec_id, e.cls,
                   (-0.5 * ln(2 * pi() * g.variance) - (e.val - g.mean) * (e.val - g.mean) / (2 * g.variance))) AS s
        FROM el e JOIN gm g ON g.dim = e.dim WHERE e.split = 'test' GROUP BY e.vec_id, e.cls),
 pri AS (SELECT ln(max(prior) FILTER (WHERE class = 1)) - ln(max(prior) FILTER (WHERE class = 0)) AS lp FROM gm),
-gp AS (SELECT vec_id, cls AS label, lp + s AS log_odds,
-              CAST(CASE WHEN lp + s > 0 THEN 1 ELSE 0 END AS INTEGER) AS prediction FROM ll, pri)
+gp AS (SELECT vec_id, cls AS label, (SELECT lp FROM pri) + s AS log_odds,
+              CAST(CASE WHEN (SELECT lp FROM pri) + s > 0 THEN 1 ELSE 0 END AS INTEGER) AS prediction FROM ll)
 """
 
 
