@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _FLIP_SEEDS = (17, 29, 43, 61, 83)
+ROWS_PER_PARTITION = 100_000
 
 
 def _flip(key_col: str, seed: int):
@@ -53,6 +54,11 @@ def fit_penalised_logistic(train: DataFrame, features_col: str, label_col: str,
                                   outputCol="_zneg").transform(with_one)
     data = mirrored.select(F.when(flip, F.col("_zneg")).otherwise(F.col("_z")).alias("features"),
                            F.when(flip, 1.0 - F.col("_y")).otherwise(F.col("_y")).alias("label"))
+    # Every L-BFGS iteration is one distributed pass; size the partitions to the
+    # rows so a small fit does not pay for many near-empty tasks per pass.
+    wanted = max(1, -(-n // ROWS_PER_PARTITION))
+    if wanted < data.rdd.getNumPartitions():
+        data = data.coalesce(wanted)
 
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="binomial",
                             fitIntercept=False, standardization=False, elasticNetParam=0.0,
