@@ -190,3 +190,16 @@ def test_hot_copy_and_hot_window_stay_exact(spark, scratch):
     T.lexicon_entries(spark, TABLES).write.mode("overwrite").parquet(os.path.join(folder, "lexicon_entries.parquet"))
     assert_same(J.english_polarity_windows(spark, folder), duck(folder), J.ENGLISH_POLARITY_WINDOWS_SQL)
     assert_same(J.lexicon_scores(spark, folder), duck(folder), J.LEXICON_SCORES_SQL)
+
+
+def test_arrival_time_counts_hold_every_record(spark, batch_counts):
+    got = rows(S.stream_polarity_counts(spark, TABLES, arrival=True, console=False))
+    windows = {r[0] for r in got}
+    assert 1 <= len(windows) <= 2        # one trigger, possibly straddling a window edge
+    totals = collections.Counter()
+    for r in got:
+        totals[r[2]] += r[3]
+    want = collections.Counter()
+    for r in batch_counts:
+        want[r[2]] += r[3]
+    assert totals == want

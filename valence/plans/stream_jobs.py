@@ -12,6 +12,8 @@ switches to a processing-time trigger for a timed run.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +43,15 @@ def _work(spark, work, name):
 def run_polarity_counts(spark: SparkSession, records: DataFrame, lexicon: DataFrame, work: str,
                         topic: str = DEFAULT_TOPIC, seconds: int = WINDOW_SECONDS,
                         duration: float | None = RUN_SECONDS, run_once: bool = True,
-                        console: bool = True) -> DataFrame:
+                        console: bool = True, arrival: bool = False) -> DataFrame:
     """Count lexicon words per window in each micro-batch of ``records``.
 
+    Windows follow the record timestamp by default. With ``arrival`` every
+    record of a batch counts in the window of the batch's processing time, so
+    each processing-time trigger yields one positive and one negative total
+    (the arrival-time form; a replayed batch may land in a later window but
+    still replaces its earlier rows).
+
     Each batch's (window, polarity) counts go to the history under ``work``
     partitioned by batch id; a replayed batch overwrites its partition. Returns
     the history merged by window and polarity.
@@ -52,8 +60,12 @@ def run_polarity_counts(spark: SparkSession, records: DataFrame, lexicon: DataFr
     lexicon = lexicon.cache()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = window_totals(scored_rows(message_texts(batch, topic), lexicon, "timestamp", "text",
-                                           seconds), seconds)
+        texts = message_texts(batch, topic)
+        ts_col = "timestamp"
+        if arrival:
+            ts_col = "arrival"
+            texts = texts.withColumn(ts_col, F.timestamp_seconds(F.lit(int(time.time()))))
+        counts = window_totals(scored_rows(texts, lexicon, ts_col, "text", seconds), seconds)
         runner.write_batch_partition(counts, batch_id, history)
         if console:
             runner.console_totals(spark.read.schema(runner.HISTORY_SCHEMA).parquet(history)
@@ -70,12 +82,14 @@ def run_polarity_counts(spark: SparkSession, records: DataFrame, lexicon: DataFr
 
 def stream_polarity_counts(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
                            duration: float | None = RUN_SECONDS, run_once: bool = True,
-                           work: str | None = None, console: bool = True) -> DataFrame:
-    """Broker records read as a stream, scored, counted per 10-second window of record time."""
+                           work: str | None = None, console: bool = True,
+                           arrival: bool = False) -> DataFrame:
+    """Broker records read as a stream, scored, counted per 10-second window of record time
+    (or of arrival time with ``arrival``)."""
     records = T.stream_table(spark, tables_dir, "messages")
     return run_polarity_counts(spark, records, _lexicon(spark, tables_dir),
                                _work(spark, work, "stream_polarity_counts"), topic,
-                               duration=duration, run_once=run_once, console=console)
+                               duration=duration, run_once=run_once, console=console, arrival=arrival)
 
 
 def stream_count_history(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
