@@ -26,6 +26,7 @@ CASES = [
     ("bernoulli_nb_predictions", C.bernoulli_nb_predictions, C.BERNOULLI_NB_PREDICTIONS_SQL),
     ("bernoulli_nb_evaluation", C.bernoulli_nb_evaluation, C.BERNOULLI_NB_EVALUATION_SQL),
     ("status_classification", C.status_classification, C.STATUS_CLASSIFICATION_SQL),
+    ("corpus_lexicon_agreement", C.corpus_lexicon_agreement, C.CORPUS_LEXICON_AGREEMENT_SQL),
 ]
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(data_dir(f))]
@@ -155,3 +156,20 @@ def test_shuffle_is_a_seeded_permutation(spark):
         by_corpus.setdefault(r["corpus"], []).append(r["rank"])
     for ranks in by_corpus.values():
         assert sorted(ranks) == list(range(len(ranks)))
+
+
+def test_shuffle_order_looks_random(spark):
+    rows = C.corpus_shuffle(spark, data_dir("sf0.1"), seed=0).collect()
+    by_corpus = {}
+    for r in rows:
+        by_corpus.setdefault(r["corpus"], []).append((r["doc_id"], r["rank"]))
+    checked = 0
+    for pairs in by_corpus.values():
+        if len(pairs) < 1000:
+            continue
+        id_rank = {d: i for i, (d, _) in enumerate(sorted(pairs))}
+        a = np.array([id_rank[d] for d, _ in pairs], dtype=float)
+        b = np.array([r for _, r in pairs], dtype=float)
+        assert abs(np.corrcoef(a, b)[0, 1]) < 0.1
+        checked += 1
+    assert checked >= 1

@@ -32,6 +32,7 @@ CASES = [
     ("message_encode", J.message_encode, J.MESSAGE_ENCODE_SQL),
     ("status_publish", J.status_publish, J.STATUS_PUBLISH_SQL),
     ("message_validation", J.message_validation, J.MESSAGE_VALIDATION_SQL),
+    ("account_polarity_share", J.account_polarity_share, J.ACCOUNT_POLARITY_SHARE_SQL),
 ]
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(data_dir(f))]

@@ -157,3 +157,57 @@ def polarity_series(window_wide: DataFrame, seconds: int) -> DataFrame:
             .select("step", "window_start",
                     F.coalesce("positive", F.lit(0)).cast("long").alias("positive"),
                     F.coalesce("negative", F.lit(0)).cast("long").alias("negative")))
+
+
+def heavy_account_share(statuses: DataFrame, lexicon: DataFrame, top: int = 10,
+                        seconds: int = 3600, language: str | None = ENGLISH) -> DataFrame:
+    """Per window: how much of the posts and lexicon hits the ``top`` busiest accounts wrote.
+
+    Accounts are ranked by distinct posts in the window (ties to the smaller
+    user_id). The ranking keeps only ``top`` rows per window in each task
+    before its shuffle, and the per-account counts it ranks are pre-aggregated,
+    so one account writing a large share of all rows is one row per window.
+    """
+    posts = statuses if language is None else statuses.where(F.col("lang") == language)
+    scores = lexicon_scores(posts, lexicon)
+    per_post = scores.select(window_start("created_at", seconds).alias("window_start"), "status_id",
+                             (F.col("positive") + F.col("negative")).alias("hits"))
+    users = dedup_statuses(posts, ["user_id"])
+    keyed = per_post.join(users, "status_id")
+    per_user = keyed.groupBy("window_start", "user_id").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("hits").alias("hits"))
+    rank = Window.partitionBy("window_start").orderBy(F.col("posts").desc(), F.col("user_id").asc())
+    top_users = (per_user.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= top)
+                 .groupBy("window_start").agg(F.sum("posts").alias("top_posts"), F.sum("hits").alias("top_hits")))
+    totals = per_user.groupBy("window_start").agg(F.sum("posts").alias("statuses"), F.sum("hits").alias("hits"))
+    return (totals.join(top_users, "window_start")
+            .select("window_start",
+                    F.col("statuses").cast("long").alias("statuses"),
+                    F.col("top_posts").cast("long").alias("top_posts"),
+                    (F.col("top_posts") / F.col("statuses")).alias("top_post_share"),
+                    F.col("hits").cast("long").alias("hits"),
+                    F.col("top_hits").cast("long").alias("top_hits"),
+                    F.when(F.col("hits") > 0, F.col("top_hits") / F.col("hits")).alias("top_hit_share")))
+
+
+def label_agreement(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """corpus, split, documents, scored, agree, agreement for labelled documents.
+
+    Each document is scored like a post (distinct positive minus distinct
+    negative lexicon words); a non-zero score predicts pos or neg, and agree
+    counts predictions equal to the label. agreement is agree / scored, null
+    when nothing scored.
+    """
+    posts = docs.select(F.col("doc_id").alias("status_id"), "corpus", "split", "label", "text")
+    hits = distinct_status_hits(posts, lexicon, [])
+    counts = _polarity_counts(hits, "status_id")
+    scored = (posts.select("status_id", "corpus", "split", "label")
+              .join(counts, "status_id", "left")
+              .select("corpus", "split", "label",
+                      (F.coalesce("positive", F.lit(0)) - F.coalesce("negative", F.lit(0))).alias("score")))
+    predicted = F.when(F.col("score") > 0, 1).when(F.col("score") < 0, 0)
+    out = scored.groupBy("corpus", "split").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count(predicted).alias("scored"),
+        F.count_if(predicted == F.col("label")).alias("agree"))
+    return out.withColumn("agreement", F.when(F.col("scored") > 0, F.col("agree") / F.col("scored")))

@@ -434,3 +434,32 @@ SELECT status_id, created_at, (SELECT base FROM sb) + coalesce(d, 0) AS log_odds
        CAST(CASE WHEN (SELECT base FROM sb) + coalesce(d, 0) > 0 THEN 1 ELSE 0 END AS INTEGER) AS prediction
 FROM stok LEFT JOIN sd USING (status_id)
 """
+
+
+def corpus_lexicon_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the sign of a document's lexicon score agrees with its label, per corpus and split."""
+    from valence.operators.scoring import label_agreement
+    from valence.sources.lexicon import load_lexicon
+    return label_agreement(corpus_docs(spark, tables_dir), load_lexicon(T.lexicon_entries(spark, tables_dir)))
+
+
+CORPUS_LEXICON_AGREEMENT_SQL = f"""
+WITH {_DOCS_CTE},
+lex AS (SELECT DISTINCT polarity, word FROM lexicon_entries
+        WHERE word <> '' AND NOT starts_with(word, ';') AND polarity IN ('positive', 'negative')),
+dt AS (SELECT doc_id, corpus, split, label,
+              list_distinct(string_split(lower(regexp_replace(coalesce(text, ''), '[^\\x00-\\x7F]', '', 'g')), ' '))
+                AS tokens
+       FROM docs),
+hits AS (SELECT x.doc_id, l.polarity FROM (SELECT doc_id, unnest(tokens) AS w FROM dt) x JOIN lex l ON l.word = x.w),
+sc AS (SELECT dt.corpus, dt.split, dt.label,
+              count(hits.polarity) FILTER (WHERE hits.polarity = 'positive')
+              - count(hits.polarity) FILTER (WHERE hits.polarity = 'negative') AS score
+       FROM dt LEFT JOIN hits ON hits.doc_id = dt.doc_id GROUP BY dt.doc_id, dt.corpus, dt.split, dt.label),
+agg AS (SELECT corpus, split, count(*) AS documents, count(*) FILTER (WHERE score <> 0) AS scored,
+               count(*) FILTER (WHERE (score > 0 AND label = 1) OR (score < 0 AND label = 0)) AS agree
+        FROM sc GROUP BY corpus, split)
+SELECT corpus, split, CAST(documents AS BIGINT) AS documents, CAST(scored AS BIGINT) AS scored,
+       CAST(agree AS BIGINT) AS agree, CASE WHEN scored > 0 THEN agree / scored END AS agreement
+FROM agg
+"""

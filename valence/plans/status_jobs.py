@@ -391,3 +391,27 @@ SELECT topic, partition, issue, CAST(count(*) AS BIGINT) AS records,
        min("offset") AS first_offset, max("offset") AS last_offset
 FROM tagged GROUP BY topic, partition, issue
 """
+
+
+def account_polarity_share(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """Per hour, the share of English posts and lexicon hits written by the ten busiest accounts."""
+    return scoring.heavy_account_share(T.statuses(spark, tables_dir), _lexicon(spark, tables_dir), top)
+
+
+ACCOUNT_POLARITY_SHARE_SQL = f"""
+WITH {_SCORES_CTE},
+users AS (SELECT status_id, any_value(user_id) AS user_id FROM statuses WHERE lang = 'en' GROUP BY status_id),
+pp AS (SELECT epoch_us(s.created_at) - (epoch_us(s.created_at) % 3600000000) AS ws, u.user_id,
+              s.positive + s.negative AS hits
+       FROM scores s JOIN users u USING (status_id) WHERE s.lang = 'en'),
+pu AS (SELECT ws, user_id, count(*) AS posts, sum(hits) AS hits FROM pp GROUP BY ws, user_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY posts DESC, user_id) AS rk FROM pu),
+agg AS (SELECT ws, sum(posts) AS statuses, sum(posts) FILTER (WHERE rk <= 10) AS top_posts,
+               sum(hits) AS hits, sum(hits) FILTER (WHERE rk <= 10) AS top_hits
+        FROM ranked GROUP BY ws)
+SELECT make_timestamp(ws) AS window_start, CAST(statuses AS BIGINT) AS statuses,
+       CAST(top_posts AS BIGINT) AS top_posts, top_posts / statuses AS top_post_share,
+       CAST(hits AS BIGINT) AS hits, CAST(top_hits AS BIGINT) AS top_hits,
+       CASE WHEN hits > 0 THEN top_hits / hits END AS top_hit_share
+FROM agg
+"""
