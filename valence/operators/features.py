@@ -10,10 +10,11 @@ followed by filters, with a single shuffle on the word.
 from __future__ import annotations
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valence.functions.text import corpus_tokens
+from valence.operators.ordering import bucketed_row_number
 from valence.sources.lexicon import bounded_broadcast
 
 # Vocabularies are bounded by the support rule: a word passing 1% of a class
@@ -102,13 +103,22 @@ def class_ratio_words(df_words: DataFrame) -> DataFrame:
 
 
 def feature_vocabulary(df_words: DataFrame, sizes: DataFrame) -> DataFrame:
-    """corpus, word, index, df_pos, df_neg: the selected words, indexed in byte order."""
+    """corpus, word, index, df_pos, df_neg: the selected words, indexed in byte order.
+
+    Indexes are numbered within buckets of the words' first two bytes in
+    parallel and shifted by the sizes of the earlier buckets.
+    """
     kept = (_with_sizes(df_words, sizes)
             .where((F.col("df_pos") >= F.col("min_pos")) | (F.col("df_neg") >= F.col("min_neg")))
             .where(class_ratio_condition()))
-    order = Window.partitionBy("corpus").orderBy("word")
-    return kept.select("corpus", "word", (F.row_number().over(order) - 1).cast("int").alias("index"),
-                       "df_pos", "df_neg")
+    numbered = bucketed_row_number(kept, ["corpus"], ["word"], byte_prefix_bucket("word"), "index")
+    return numbered.select("corpus", "word", F.col("index").cast("int").alias("index"), "df_pos", "df_neg")
+
+
+def byte_prefix_bucket(word_col: str) -> F.Column:
+    """0..65535 from a string's first two UTF-8 bytes; never decreases in byte order."""
+    prefix = F.hex(F.substring(F.encode(F.col(word_col), "UTF-8"), 1, 2))
+    return F.conv(F.rpad(prefix, 4, "0"), 16, 10).cast("long")
 
 
 def check_vocabulary(vocab: DataFrame, sizes: DataFrame) -> None:

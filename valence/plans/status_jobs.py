@@ -267,6 +267,10 @@ SELECT DISTINCT status_id, lon, lat FROM statuses
 WHERE lon IS NOT NULL AND lat IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
 """
 
+# Tracked words become a literal array in the filter expression.
+MAX_TRACKED_WORDS = 10_000
+
+
 def keyword_filter(spark: SparkSession, tables_dir: str, words: list[str] | None = None) -> DataFrame:
     """Posts containing any tracked word as a whole token.
 
@@ -275,8 +279,11 @@ def keyword_filter(spark: SparkSession, tables_dir: str, words: list[str] | None
     """
     if words is None:
         subs = T.subscriptions(spark, tables_dir).where(F.col("active") & F.col("track").isNotNull())
-        words = sorted({w for r in subs.select(F.explode("track").alias("w")).distinct().collect()
-                        for w in [r["w"]] if w is not None})
+        tracked = subs.select(F.explode("track").alias("w")).where(F.col("w").isNotNull()).distinct()
+        rows = tracked.limit(MAX_TRACKED_WORDS + 1).collect()
+        if len(rows) > MAX_TRACKED_WORDS:
+            raise ValueError(f"more than {MAX_TRACKED_WORDS} tracked words; pass words explicitly")
+        words = sorted(r["w"] for r in rows)
     return filters.keyword_filter(T.statuses(spark, tables_dir), words)
 
 
