@@ -35,7 +35,7 @@ def status_validation(statuses: DataFrame) -> DataFrame:
     text, lang, lon, lat = F.col("text"), F.col("lang"), F.col("lon"), F.col("lat")
     checks = [
         (text.isNull(), "null_text"),
-        (text.isNotNull() & text.rlike(r"^[ \t\n\r]*$"), "empty_text"),
+        (text.isNotNull() & (F.regexp_replace(text, r"[ \t\n\r]", "") == ""), "empty_text"),
         (lang.isNull() | (lang == "und"), "no_language"),
         (lon.isNull() != lat.isNull(), "half_location"),
         ((lon < -180) | (lon > 180) | (lat < -90) | (lat > 90), "bad_location"),

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Exact, case-sensitive form of a labelled file path.
-LABELLED_PATH_PATTERN = r"^([^/]+)/(train|test)-(pos|neg)\.txt$"
+# Exact, case-sensitive form of a labelled file path (\z: the very end, not
+# before a trailing line break as $ would allow).
+LABELLED_PATH_PATTERN = r"^([^/]+)/(train|test)-(pos|neg)\.txt\z"
 
 
 def _parts(path_col):
@@ -70,5 +71,5 @@ def read_corpus_files(spark: SparkSession, root: str) -> DataFrame:
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
            .text(f"{root.rstrip('/')}/*/*.txt")
            .select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("file_path")))
-    rel = F.regexp_extract("file_path", r"([^/]+/[^/]+)$", 1)
+    rel = F.regexp_extract("file_path", r"([^/]+/[^/]+)\z", 1)
     return raw.select(F.monotonically_increasing_id().alias("doc_id"), rel.alias("path"), "text")
