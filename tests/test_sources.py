@@ -45,7 +45,7 @@ def test_path_and_blank_text_edges(spark):
     lines = spark.createDataFrame([(1, "c/train-pos.txt", "a"), (2, "c/train-pos.txt\n", "b"),
                                    (3, "C/Train-pos.txt", "c")], "doc_id bigint, path string, text string")
     assert [r["doc_id"] for r in load_corpus(lines).collect()] == [1]
-    posts = spark.createDataFrame([(1, " \t\r\n"), (2, " "), (3, "")], "status_id bigint, text string") \
+    posts = spark.createDataFrame([(1, " \t\r\n"), (2, "\u2028"), (3, "")], "status_id bigint, text string") \
         .selectExpr("status_id", "text", "'en' AS lang", "CAST(NULL AS DOUBLE) AS lon", "CAST(NULL AS DOUBLE) AS lat")
     empty = {r["status_id"] for r in status_validation(posts).where("reason = 'empty_text'").collect()}
     assert empty == {1, 3}
