@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from valence.functions.text import tweet_tokens, window_start
 from valence.operators.scoring import distinct_status_hits
+from valence.sources.lexicon import bounded_broadcast
 
 HOUR = 3600
 DAY = 86400
+CANDIDATES_BROADCAST_MAX = 5_000_000
 
 
 def distinct_tokens_per_window(posts: DataFrame, seconds: int = HOUR, rsd: float = 0.01) -> DataFrame:
@@ -46,7 +48,9 @@ def heavy_tokens(posts: DataFrame, share: float = 0.01, slack: float = 0.9, seco
     candidates = (upper.join(F.broadcast(per_day), "day")
                   .where(F.col("upper") >= F.lit(share * slack) * F.col("day_posts"))
                   .select("day", "token"))
-    exact = (exploded.join(F.broadcast(candidates), ["day", "token"], "left_semi")
+    # At most tokens-per-post / threshold candidates per day, so the table grows
+    # only with the days covered; its size is checked before it is replicated.
+    exact = (exploded.join(bounded_broadcast(candidates, CANDIDATES_BROADCAST_MAX), ["day", "token"], "left_semi")
              .select("day", "token", "status_id").distinct()
              .groupBy("day", "token").agg(F.count(F.lit(1)).alias("posts")))
     return (exact.join(F.broadcast(per_day), "day")
