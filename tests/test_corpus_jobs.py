@@ -173,3 +173,30 @@ def test_shuffle_order_looks_random(spark):
         assert abs(np.corrcoef(a, b)[0, 1]) < 0.1
         checked += 1
     assert checked >= 1
+
+
+def test_support_thresholds_and_ratio_edges(spark, scratch):
+    """Truncated one-percent thresholds at 99/100/199/200 documents; a ratio of exactly 2 passes."""
+    folder = os.path.join(scratch, "threshold_edges")
+    rows, doc = [], 0
+    sizes = {"c99": (99, 100), "c199": (199, 200)}
+    for corpus, (n_pos, n_neg) in sizes.items():
+        for i in range(n_pos):
+            doc += 1
+            text = "filler " + ("twice " if i < 4 else "") + ("evenly " if i < 3 else "")
+            rows.append((doc, f"{corpus}/train-pos.txt", text))
+        for i in range(n_neg):
+            doc += 1
+            text = "filler " + ("twice " if i < 2 else "") + ("evenly " if i < 2 else "")
+            rows.append((doc, f"{corpus}/train-neg.txt", text))
+    spark.createDataFrame(rows, "doc_id bigint, path string, text string") \
+        .write.mode("overwrite").parquet(os.path.join(folder, "reviews.parquet"))
+    spark.createDataFrame([("the",)], "word string").write.mode("overwrite") \
+        .parquet(os.path.join(folder, "stop_words.parquet"))
+    got = {r["corpus"]: (r["n_pos"], r["n_neg"], r["min_pos"], r["min_neg"])
+           for r in C.class_sizes(spark, folder).collect()}
+    assert got == {"c99": (99, 100, 0, 1), "c199": (199, 200, 1, 2)}
+    ratio = {(r["corpus"], r["word"]) for r in C.class_ratio_words(spark, folder).collect()}
+    assert ("c99", "twice") in ratio          # 4 against 2: exactly twice
+    assert ("c99", "evenly") not in ratio     # 3 against 2
+    assert ("c99", "filler") not in ratio     # 99 against 100
