@@ -14,14 +14,15 @@ vocabulary nor the documents pass through the driver.
 
 A tie (log_odds = 0) goes to the negative class.
 
-Gaussian Naive Bayes over dense vectors uses Spark ML's estimator, which uses
-the plain class prior and population variances plus 1e-9 times the largest
-feature variance.
+Gaussian Naive Bayes over dense vectors is also a grouped aggregate: per group
+and class, means and population variances (plus 1e-9 times the group's largest
+feature variance) and the plain class prior, one small row per group that is
+replicated to score each vector with array arithmetic.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,26 +107,88 @@ def finite_vectors(rows: DataFrame, vector_col: str = "embedding") -> DataFrame:
     return rows.where(v.isNotNull() & F.coalesce(ok, F.lit(False)))
 
 
-def fit_gaussian(train: DataFrame, vector_col: str = "x", label_col: str = "label"):
-    """Fit Spark ML Gaussian Naive Bayes on an array column; returns the model."""
-    data = train.select(array_to_vector(vector_col).alias("features"),
-                        F.col(label_col).cast("double").alias("label"))
-    return NaiveBayes(modelType="gaussian", featuresCol="features", labelCol="label").fit(data)
+def gaussian_model(train: DataFrame, group_cols: list[str] = (), vector_col: str = "x",
+                   label_col: str = "label") -> DataFrame:
+    """Gaussian Naive Bayes per group: group..., class, mean, variance (arrays), prior.
 
-
-def gaussian_model_rows(model) -> list[tuple]:
-    """(class, dim, mean, variance, prior) rows from a fitted Gaussian model."""
-    import math
-    means, variances, log_priors = model.theta.toArray(), model.sigma.toArray(), model.pi.toArray()
-    return [(int(c), int(j), float(means[c][j]), float(variances[c][j]), math.exp(float(log_priors[c])))
-            for c in range(means.shape[0]) for j in range(means.shape[1])]
-
-
-def gaussian_log_odds(model, rows: DataFrame, vector_col: str = "x") -> DataFrame:
-    """rows + log_odds (class 1 against class 0) and prediction (ties to 0)."""
-    data = rows.withColumn("features", array_to_vector(vector_col))
-    raw = vector_to_array(F.col("rawPrediction"))
-    out = model.transform(data)
-    return (out.withColumn("log_odds", raw[1] - raw[0])
-            .withColumn("prediction", F.when(F.col("log_odds") > 0, 1).otherwise(0).cast("int"))
-            .drop("features", "rawPrediction", "probability"))
+    One aggregation per (group, class) with Spark ML's ``Summarizer`` gives
+    the means and variances; variances are population variances plus
+    epsilon = 1e-9 times the group's largest per-dimension population variance
+    over all its training rows; prior = class rows / group rows.
+    """
+    group_cols = list(group_cols)
+    vec = array_to_vector(vector_col)
+    summary = Summarizer.metrics("mean", "variance", "count")
+
+    def population(stats):
+        n = F.col(f"{stats}.count")
+        var = vector_to_array(F.col(f"{stats}.variance"))
+        return F.transform(var, lambda v: v * (n - 1) / n)
+
+    per_class = (train.groupBy(*group_cols, F.col(label_col).cast("int").alias("class"))
+                 .agg(summary.summary(vec).alias("s"))
+                 .select(*group_cols, "class", vector_to_array(F.col("s.mean")).alias("mean"),
+                         population("s").alias("pvar"), F.col("s.count").alias("n_c")))
+    pooled = (train.groupBy(*group_cols).agg(summary.summary(vec).alias("t"))
+              .select(*group_cols, (F.lit(1e-9) * F.array_max(population("t"))).alias("eps"),
+                      F.col("t.count").alias("n")))
+    if group_cols:
+        joined = per_class.join(F.broadcast(pooled), group_cols)      # one row per group
+    else:
+        totals = pooled.first()                                       # one global row
+        joined = per_class.select("*", F.lit(totals["eps"]).alias("eps"), F.lit(totals["n"]).alias("n"))
+    return joined.select(*group_cols, "class", "mean",
+                         F.transform("pvar", lambda v: v + F.col("eps")).alias("variance"),
+                         (F.col("n_c") / F.col("n")).alias("prior"))
+
+
+def gaussian_model_rows_frame(model: DataFrame, group_cols: list[str] = ()) -> DataFrame:
+    """One row per group, class and dimension: group..., class, dim, mean, variance, prior."""
+    zipped = F.arrays_zip(F.col("mean").alias("m"), F.col("variance").alias("v"))
+    return (model.select(*group_cols, "class", "prior", F.posexplode(zipped).alias("dim", "mv"))
+            .select(*group_cols, "class", F.col("dim").cast("int").alias("dim"),
+                    F.col("mv.m").alias("mean"), F.col("mv.v").alias("variance"), "prior"))
+
+
+def _log_likelihood(x, mean, variance):
+    parts = F.arrays_zip(x.alias("x"), mean.alias("m"), variance.alias("v"))
+    return F.aggregate(parts, F.lit(0.0),
+                       lambda acc, p: acc - F.lit(0.5) * F.log(F.lit(2 * 3.141592653589793) * p["v"])
+                       - (p["x"] - p["m"]) * (p["x"] - p["m"]) / (F.lit(2.0) * p["v"]))
+
+
+def gaussian_log_odds(model: DataFrame, rows: DataFrame, group_cols: list[str] = (),
+                      vector_col: str = "x") -> DataFrame:
+    """rows + log_odds (class 1 against class 0) and prediction (ties to 0).
+
+    The model is pivoted to one row per group (two classes times the vector
+    size) and replicated; each row then needs only array arithmetic.
+    """
+    group_cols = list(group_cols)
+    names = [f"{name}{c}" for c in (0, 1) for name in ("mean", "variance", "prior")]
+    pivot = (model.groupBy(*group_cols) if group_cols else model.groupBy()).agg(
+        *[F.first(F.when(F.col("class") == c, F.col(name)), ignorenulls=True).alias(f"{name}{c}")
+          for c in (0, 1) for name in ("mean", "variance", "prior")])
+    if group_cols:
+        rows = rows.join(F.broadcast(pivot), group_cols)              # one row per group
+    else:
+        params = pivot.first()                                        # the one model: 2 x d numbers
+        rows = rows.select("*", *[_literal(params[n]).alias(n) for n in names])
+    x = F.col(vector_col)
+    ll1 = _log_likelihood(x, F.col("mean1"), F.col("variance1"))
+    ll0 = _log_likelihood(x, F.col("mean0"), F.col("variance0"))
+    prior_term = (F.when(F.col("prior0").isNull(), F.lit(_INF)).when(F.col("prior1").isNull(), F.lit(-_INF))
+                  .otherwise(F.log(F.col("prior1")) - F.log(F.col("prior0"))))
+    odds = F.when(F.col("prior0").isNull() | F.col("prior1").isNull(), prior_term) \
+        .otherwise(prior_term + ll1 - ll0)
+    out = rows.withColumn("log_odds", odds)
+    return (out.withColumn("prediction", F.when(F.col("log_odds") > 0, 1).otherwise(0).cast("int"))
+            .drop(*names))
+
+
+def _literal(value):
+    if value is None:
+        return F.lit(None).cast("double")
+    if isinstance(value, (list, tuple)):
+        return F.array(*[F.lit(float(v)) for v in value])
+    return F.lit(float(value))

@@ -35,9 +35,7 @@ def vector_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gaussian_nb_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class mean and variance of each dimension over training vectors, and class priors."""
     train = vector_view(spark, tables_dir).where(F.col("split") == "train")
-    model = naive_bayes.fit_gaussian(train)
-    return spark.createDataFrame(naive_bayes.gaussian_model_rows(model),
-                                 "class int, dim int, mean double, variance double, prior double")
+    return naive_bayes.gaussian_model_rows_frame(naive_bayes.gaussian_model(train))
 
 
 def _vector_sql_cte() -> str:
@@ -70,7 +68,7 @@ GAUSSIAN_NB_MODEL_SQL = f"WITH {_vector_sql_cte()} SELECT class, dim, mean, vari
 def gaussian_nb_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each test vector labelled by the Gaussian Naive Bayes model."""
     view = vector_view(spark, tables_dir)
-    model = naive_bayes.fit_gaussian(view.where(F.col("split") == "train"))
+    model = naive_bayes.gaussian_model(view.where(F.col("split") == "train"))
     test = view.where(F.col("split") == "test")
     return naive_bayes.gaussian_log_odds(model, test).select("vec_id", "label", "log_odds", "prediction")
 
@@ -232,30 +230,36 @@ def document_embeddings(spark: SparkSession, tables_dir: str, seed: int = 0,
 
 
 def train_evaluate_embedding(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
-    """Per corpus: Gaussian NB and logistic regression on document embeddings, evaluated on test lines."""
+    """Per corpus: Gaussian NB and logistic regression on document embeddings, evaluated on test lines.
+
+    Gaussian NB for all corpora is one grouped aggregate and one scoring pass;
+    logistic regression is one distributed fit per corpus.
+    """
     docs = _document_embeddings(spark, tables_dir, seed, False) \
         .select("doc_id", "corpus", "split", "label", F.col("embedding").alias("x"))
-    # Two fits per corpus read the embeddings: materialise them once in the shared checkpoint folder.
+    # Several fits and scoring passes read the embeddings: materialise them once
+    # in the shared checkpoint folder.
     docs = cut_lineage(docs)
-    results = []
+    train, test = docs.where(F.col("split") == "train"), docs.where(F.col("split") == "test")
+    nb_pred = (naive_bayes.gaussian_log_odds(naive_bayes.gaussian_model(train, ["corpus"]), test, ["corpus"])
+               .select("corpus", "label", "prediction"))
+    lr_parts = []
     for corpus in _corpora(docs):
         view = docs.where(F.col("corpus") == corpus)
-        train, test = view.where(F.col("split") == "train"), view.where(F.col("split") == "test")
-        nb = naive_bayes.fit_gaussian(train)
-        nb_pred = naive_bayes.gaussian_log_odds(nb, test).select("corpus", "label", "prediction")
-        weights, intercept = _fit_vectors(train, "doc_id", _dimension(view))
-        lr_pred = (_scores(test, weights, intercept)
-                   .select("corpus", "label", (F.col("score") > 0).cast("int").alias("prediction")))
-        for name, pred in (("gaussian_nb", nb_pred), ("logistic_regression", lr_pred)):
-            counts = evaluation.confusion(pred, ["corpus"]).drop("accuracy")
-            base = spark.createDataFrame([(corpus,)], "corpus string")
-            results.append(evaluation.with_accuracy(base.join(counts, "corpus", "left"))
-                           .withColumn("model", F.lit(name)))
+        weights, intercept = _fit_vectors(view.where(F.col("split") == "train"), "doc_id", _dimension(view))
+        lr_parts.append(_scores(view.where(F.col("split") == "test"), weights, intercept)
+                        .select("corpus", "label", (F.col("score") > 0).cast("int").alias("prediction")))
+    lr_pred = lr_parts[0]
+    for part in lr_parts[1:]:
+        lr_pred = lr_pred.unionByName(part)
+    corpora = docs.select("corpus").distinct()
     cols = ["corpus", "model", "tp", "fn", "fp", "tn", "accuracy"]
-    out = results[0].select(cols)
-    for r in results[1:]:
-        out = out.unionByName(r.select(cols))
-    return out
+    frames = []
+    for name, pred in (("gaussian_nb", nb_pred), ("logistic_regression", lr_pred)):
+        counts = evaluation.confusion(pred, ["corpus"]).drop("accuracy")
+        frames.append(evaluation.with_accuracy(corpora.join(counts, "corpus", "left"))
+                      .withColumn("model", F.lit(name)).select(cols))
+    return frames[0].unionByName(frames[1])
 
 
 def compare_models(spark: SparkSession, tables_dir: str, method: int | str | None = None) -> DataFrame:
