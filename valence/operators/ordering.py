@@ -8,6 +8,7 @@ from a small table of bucket totals.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,22 @@ def hash_bucket(h: Column, buckets: int = HASH_BUCKETS) -> Column:
     return F.floor(h / F.lit(float(width))).cast("long")
 
 
+def with_quantile_bucket(df: DataFrame, col: str, out: str, buckets: int = HASH_BUCKETS,
+                         relative_error: float = 1e-3) -> DataFrame:
+    """``df`` plus ``out``: the bucket of ``col`` between approximate quantiles.
+
+    The bucket never decreases as ``col`` grows. The ``buckets - 1`` cut points
+    are collected to configure Spark ML's ``Bucketizer`` (a bounded list, found
+    by binary search per row); exact positions never depend on how good they are.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted({float(v) for v in df.approxQuantile(col, probs, relative_error)})
+    splits = [float("-inf"), *cuts, float("inf")]
+    keyed = df.withColumn("_qb_in", F.col(col).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_qb_in", outputCol=out, handleInvalid="keep").transform(keyed)
+    return bucketed.withColumn(out, F.col(out).cast("long")).drop("_qb_in")
+
+
 def bucketed_row_number(df: DataFrame, group_cols: list[str], order_cols: list[str],
                         bucket: Column, out: str = "position") -> DataFrame:
     """0-based position of each row within ``group_cols`` in ``order_cols`` order.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from valence.functions.text import LOWER_ASCII, UPPER_ASCII, corpus_tokens
 from valence.operators import evaluation, features, naive_bayes, quality
 from valence.operators.logistic import fit_penalised_logistic
-from valence.operators.ordering import bucketed_row_number, hash_bucket, uniform_hash
+from valence.operators.ordering import bucketed_row_number, hash_bucket, uniform_hash, with_quantile_bucket
 from valence.session import cut_lineage, work_dir
 from valence.sources import tables as T
 from valence.sources.corpus import load_corpus, read_written_corpus, write_corpus
@@ -118,15 +118,15 @@ FROM tok LEFT JOIN sw ON true
 def document_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tags such as TRAIN_POS_0, numbered per corpus, split and class in doc_id order.
 
-    Positions are computed per doc_id range bucket in parallel and shifted by
-    the sizes of earlier buckets, so no class passes through a single task.
+    Positions are computed per doc_id bucket in parallel (bucket boundaries are
+    approximate quantiles of doc_id, so buckets stay balanced however the ids
+    cluster) and shifted by the sizes of earlier buckets, so no class passes
+    through a single task.
     """
     docs = corpus_docs(spark, tables_dir).select("doc_id", "corpus", "split", "label")
-    bounds = docs.agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).first()
-    lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
-    width = max(1, (hi - lo) // 1024 + 1)
-    bucket = F.floor((F.col("doc_id") - F.lit(lo)) / F.lit(width)).cast("long")
-    numbered = bucketed_row_number(docs, ["corpus", "split", "label"], ["doc_id"], bucket, "position")
+    keyed = with_quantile_bucket(docs, "doc_id", "_id_bucket")
+    numbered = bucketed_row_number(keyed, ["corpus", "split", "label"], ["doc_id"],
+                                   F.col("_id_bucket"), "position")
     tag = F.concat_ws("_", F.upper("split"), F.when(F.col("label") == 1, "POS").otherwise("NEG"),
                       F.col("position").cast("string"))
     return numbered.select("doc_id", "corpus", tag.alias("tag"))
