@@ -203,3 +203,11 @@ def test_arrival_time_counts_hold_every_record(spark, batch_counts):
     for r in batch_counts:
         want[r[2]] += r[3]
     assert totals == want
+
+
+def test_stream_reads_tables_stored_as_folders(spark, scratch):
+    folder = os.path.join(scratch, "folder_tables")
+    T.messages(spark, TABLES).repartition(3).write.mode("overwrite").parquet(os.path.join(folder, "messages.parquet"))
+    T.lexicon_entries(spark, TABLES).write.mode("overwrite").parquet(os.path.join(folder, "lexicon_entries.parquet"))
+    got = rows(S.stream_polarity_counts(spark, folder, console=False, work=os.path.join(scratch, "folder_work")))
+    assert got == rows(S.record_polarity_windows(spark, folder))

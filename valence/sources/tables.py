@@ -6,6 +6,8 @@ so Catalyst prunes columns and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 STATUSES_SCHEMA = ("status_id bigint, created_at timestamp, user_id bigint, lang string, "
@@ -71,16 +73,34 @@ def embeddings(spark, tables_dir):
     return read_table(spark, tables_dir, "embeddings")
 
 
+def _is_directory_table(path: str) -> bool:
+    """True for a table stored as a folder of Parquet files.
+
+    Local paths are checked; tables on remote file systems are folders as Spark
+    writes them.
+    """
+    if path.startswith("file:"):
+        path = path[len("file:"):].lstrip("/")
+        path = "/" + path
+    elif "://" in path:
+        return True
+    return os.path.isdir(path)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None = None,
                  max_files_per_trigger: int | None = None):
-    """Read the ``name`` table's files under ``folder`` as a file stream.
+    """Read the ``name`` table under ``folder`` as a file stream.
 
-    A file stream watches a folder (``folder`` may itself be a glob such as
-    ``landing/*``); files whose names match ``glob`` (default ``<name>*.parquet``)
-    are picked up as they land.
+    A table stored as a folder (``<folder>/<name>.parquet/``) is streamed from
+    that folder, so new files landing in it are picked up. A table stored as a
+    single file is read by watching ``folder`` for files named like it
+    (``glob``, default ``<name>*.parquet``); ``folder`` may itself be a glob
+    such as ``landing/*``.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", glob or f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    table = table_path(folder, name)
+    if glob is None and _is_directory_table(table):
+        return reader.option("pathGlobFilter", "*.parquet").parquet(table)
+    return reader.option("pathGlobFilter", glob or f"{name}*.parquet").parquet(folder)
