@@ -141,3 +141,14 @@ def test_embedding_evaluation_laws(spark, built_corpus):
 def test_compare_models_rejects_other_methods(spark):
     with pytest.raises(ValueError, match="method"):
         V.compare_models(spark, TABLES, method=2)
+
+
+def test_compare_models_unions_the_methods(spark):
+    from valence.plans import corpus_jobs
+    binary = {(r["corpus"], r["model"]): tuple(r)[2:] for r in corpus_jobs.train_evaluate_binary(spark, TABLES).collect()}
+    only_binary = V.compare_models(spark, TABLES, method=0).collect()
+    assert {r["method"] for r in only_binary} == {0}
+    assert {(r["corpus"], r["model"]): (r["tp"], r["fn"], r["fp"], r["tn"], r["accuracy"]) for r in only_binary} == binary
+    both = V.compare_models(spark, TABLES).collect()
+    assert {(r["method"], r["model"]) for r in both} == {
+        (0, "bernoulli_nb"), (0, "logistic_regression"), (1, "gaussian_nb"), (1, "logistic_regression")}
