@@ -83,10 +83,19 @@ def run_polarity_counts(spark: SparkSession, records: DataFrame, lexicon: DataFr
 def stream_polarity_counts(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
                            duration: float | None = RUN_SECONDS, run_once: bool = True,
                            work: str | None = None, console: bool = True,
-                           arrival: bool = False) -> DataFrame:
+                           arrival: bool = False, kafka_servers: str | None = None) -> DataFrame:
     """Broker records read as a stream, scored, counted per 10-second window of record time
-    (or of arrival time with ``arrival``)."""
-    records = T.stream_table(spark, tables_dir, "messages")
+    (or of arrival time with ``arrival``).
+
+    Records come from the ``messages`` table files, or from the Kafka topic when
+    ``kafka_servers`` is given (needs Spark's Kafka connector); both have the
+    broker record schema. The word lists are read from ``tables_dir``.
+    """
+    if kafka_servers:
+        from valence.sources.messages import read_kafka
+        records = read_kafka(spark, kafka_servers, topic, starting_offsets="earliest")
+    else:
+        records = T.stream_table(spark, tables_dir, "messages")
     return run_polarity_counts(spark, records, _lexicon(spark, tables_dir),
                                _work(spark, work, "stream_polarity_counts"), topic,
                                duration=duration, run_once=run_once, console=console, arrival=arrival)
