@@ -18,7 +18,7 @@ from valence.functions.text import LOWER_ASCII, UPPER_ASCII, corpus_tokens
 from valence.operators import evaluation, features, naive_bayes, quality
 from valence.operators.logistic import fit_penalised_logistic
 from valence.operators.ordering import bucketed_row_number, hash_bucket, uniform_hash, with_quantile_bucket
-from valence.session import cut_lineage, work_dir
+from valence.session import cut_lineage, map_concurrently, work_dir
 from valence.sources import tables as T
 from valence.sources.corpus import load_corpus, read_written_corpus, write_corpus
 
@@ -337,21 +337,24 @@ FROM sizes s LEFT JOIN c USING (corpus)
 def logistic_coefficients(spark: SparkSession, fs: BinaryFeatureSet, c: float = 1.0) -> DataFrame:
     """corpus, word, index, coefficient per feature word, plus the intercept (word null, index -1).
 
-    One distributed fit per corpus. The vocabulary of a corpus is collected to
+    One distributed fit per corpus, the corpora fitted side by side. The
+    vocabulary of a corpus is collected to
     configure the vectoriser; it is the model's own size, bounded by the
     support rule.
     """
     features.check_vocabulary(fs.vocab, fs.sizes)
-    corpora = [r["corpus"] for r in fs.sizes.select("corpus").collect()]
-    rows = []
-    for corpus in sorted(corpora):
+    corpora = sorted(r["corpus"] for r in fs.sizes.select("corpus").collect())
+
+    def fit(corpus):
         vocab = [r["word"] for r in fs.vocab.where(F.col("corpus") == corpus)
                  .orderBy("index").select("word").collect()]
         vectoriser = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="x", binary=True)
         train = vectoriser.transform(fs.tokens.where((F.col("corpus") == corpus) & (F.col("split") == "train")))
         weights, intercept = fit_penalised_logistic(train, "x", "label", "doc_id", len(vocab), c=c)
-        rows.extend((corpus, w, i, float(weights[i])) for i, w in enumerate(vocab))
-        rows.append((corpus, None, -1, intercept))
+        return ([(corpus, w, i, float(weights[i])) for i, w in enumerate(vocab)]
+                + [(corpus, None, -1, intercept)])
+
+    rows = [row for part in map_concurrently(fit, corpora) for row in part]
     return spark.createDataFrame(rows, "corpus string, word string, index int, coefficient double")
 
 

@@ -16,7 +16,7 @@ from valence.operators import embedding, evaluation, naive_bayes
 from valence.operators.logistic import fit_penalised_logistic
 from valence.operators.ordering import bucketed_row_number, hash_bucket, uniform_hash
 from valence.plans import corpus_jobs
-from valence.session import cut_lineage
+from valence.session import cut_lineage, map_concurrently
 from valence.sources import tables as T
 
 
@@ -192,12 +192,13 @@ def fit_corpus_models(spark: SparkSession, tables_dir: str, seed: int = 0, train
     sequences = _training_sequences(tokens, seed).persist()
     sizes = {r["corpus"]: r["n"] for r in
              sequences.groupBy("corpus").agg(F.sum(F.size("tokens")).alias("n")).collect()}
-    models = {}
-    for corpus in sorted(sizes):
+    def fit(corpus):
         ordered = sequences.where(F.col("corpus") == corpus).orderBy("rank")
         parts = partitions or word2vec_partitions(spark, sizes[corpus] or 0)
-        models[corpus] = embedding.fit_word_vectors(ordered, seed=seed, vector_size=vector_size,
-                                                    partitions=parts)
+        return embedding.fit_word_vectors(ordered, seed=seed, vector_size=vector_size, partitions=parts)
+
+    corpora = sorted(sizes)
+    models = dict(zip(corpora, map_concurrently(fit, corpora)))
     sequences.unpersist()
     return models
 
@@ -233,7 +234,8 @@ def train_evaluate_embedding(spark: SparkSession, tables_dir: str, seed: int = 0
     """Per corpus: Gaussian NB and logistic regression on document embeddings, evaluated on test lines.
 
     Gaussian NB for all corpora is one grouped aggregate and one scoring pass;
-    logistic regression is one distributed fit per corpus.
+    logistic regression is one distributed fit per corpus, the corpora fitted
+    side by side.
     """
     docs = _document_embeddings(spark, tables_dir, seed, False) \
         .select("doc_id", "corpus", "split", "label", F.col("embedding").alias("x"))
@@ -243,12 +245,13 @@ def train_evaluate_embedding(spark: SparkSession, tables_dir: str, seed: int = 0
     train, test = docs.where(F.col("split") == "train"), docs.where(F.col("split") == "test")
     nb_pred = (naive_bayes.gaussian_log_odds(naive_bayes.gaussian_model(train, ["corpus"]), test, ["corpus"])
                .select("corpus", "label", "prediction"))
-    lr_parts = []
-    for corpus in _corpora(docs):
+    def fit(corpus):
         view = docs.where(F.col("corpus") == corpus)
         weights, intercept = _fit_vectors(view.where(F.col("split") == "train"), "doc_id", _dimension(view))
-        lr_parts.append(_scores(view.where(F.col("split") == "test"), weights, intercept)
-                        .select("corpus", "label", (F.col("score") > 0).cast("int").alias("prediction")))
+        return (_scores(view.where(F.col("split") == "test"), weights, intercept)
+                .select("corpus", "label", (F.col("score") > 0).cast("int").alias("prediction")))
+
+    lr_parts = map_concurrently(fit, _corpora(docs))
     lr_pred = lr_parts[0]
     for part in lr_parts[1:]:
         lr_pred = lr_pred.unionByName(part)

@@ -74,3 +74,18 @@ def cut_lineage(df, spark: SparkSession | None = None):
     spark = spark or df.sparkSession
     shared_root(spark)
     return df.checkpoint(eager=True)
+
+
+def map_concurrently(fn, items, max_workers: int = 4) -> list:
+    """``[fn(x) for x in items]`` with the calls submitted from several threads.
+
+    Each call launches its own Spark jobs; running independent fits (one per
+    corpus) side by side lets small ones share the cluster instead of queueing.
+    Results keep the order of ``items``.
+    """
+    items = list(items)
+    if len(items) <= 1 or max_workers <= 1:
+        return [fn(x) for x in items]
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        return list(pool.map(fn, items))
