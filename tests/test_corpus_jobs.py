@@ -200,3 +200,8 @@ def test_support_thresholds_and_ratio_edges(spark, scratch):
     assert ("c99", "twice") in ratio          # 4 against 2: exactly twice
     assert ("c99", "evenly") not in ratio     # 3 against 2
     assert ("c99", "filler") not in ratio     # 99 against 100
+
+
+def test_classification_needs_a_trained_corpus(spark):
+    with pytest.raises(ValueError, match="no_such_corpus"):
+        C.status_classification(spark, data_dir("sf0.01"), corpus="no_such_corpus")

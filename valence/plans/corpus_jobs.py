@@ -202,8 +202,11 @@ class BinaryFeatureSet:
         return features.binary_features(self.tokens, self.vocab)
 
 
-def binary_feature_set(spark: SparkSession, tables_dir: str) -> BinaryFeatureSet:
+def binary_feature_set(spark: SparkSession, tables_dir: str, corpus: str | None = None) -> BinaryFeatureSet:
+    """Method-0 pieces for every corpus, or only for ``corpus`` when given."""
     docs = corpus_docs(spark, tables_dir)
+    if corpus is not None:
+        docs = docs.where(F.col("corpus") == corpus)
     tokens = features.tokenize_corpus(docs)
     sizes = features.class_sizes(docs)
     doc_freq = features.document_frequency(tokens, T.stop_words(spark, tables_dir))
@@ -403,9 +406,10 @@ def status_classification(spark: SparkSession, tables_dir: str, corpus: str = "s
 
     Post texts are tokenised like corpus lines (null text as empty).
     """
-    fs = binary_feature_set(spark, tables_dir)
-    vocab = fs.vocab.where(F.col("corpus") == corpus)
-    sizes = fs.sizes.where(F.col("corpus") == corpus)
+    fs = binary_feature_set(spark, tables_dir, corpus)
+    vocab, sizes = fs.vocab, fs.sizes
+    if not sizes.take(1):
+        raise ValueError(f"corpus {corpus!r} has no training documents to fit a model on")
     features.check_vocabulary(vocab, sizes)
     model = naive_bayes.bernoulli_model(vocab, sizes)
     posts = (T.statuses(spark, tables_dir).where(F.col("lang") == "en")
