@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame building blocks: scoring, filters, quality reports,
+features, classifiers, embeddings, sketches and distributed ordering."""
