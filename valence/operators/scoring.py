@@ -169,11 +169,12 @@ def heavy_account_share(statuses: DataFrame, lexicon: DataFrame, top: int = 10,
     so one account writing a large share of all rows is one row per window.
     """
     posts = statuses if language is None else statuses.where(F.col("lang") == language)
-    scores = lexicon_scores(posts, lexicon)
-    per_post = scores.select(window_start("created_at", seconds).alias("window_start"), "status_id",
-                             (F.col("positive") + F.col("negative")).alias("hits"))
-    users = dedup_statuses(posts, ["user_id"])
-    keyed = per_post.join(users, "status_id")
+    base = dedup_statuses(posts, ["created_at", "user_id"])
+    hits = (distinct_status_hits(posts, lexicon, ["status_id"])
+            .groupBy("status_id").agg(F.count(F.lit(1)).alias("hits")))
+    keyed = (base.join(hits, "status_id", "left")
+             .select(window_start("created_at", seconds).alias("window_start"), "user_id",
+                     F.coalesce("hits", F.lit(0)).alias("hits")))
     per_user = keyed.groupBy("window_start", "user_id").agg(
         F.count(F.lit(1)).alias("posts"), F.sum("hits").alias("hits"))
     rank = Window.partitionBy("window_start").orderBy(F.col("posts").desc(), F.col("user_id").asc())
