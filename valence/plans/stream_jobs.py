@@ -225,11 +225,17 @@ def stream_watermark_windows(spark: SparkSession, tables_dir: str, lateness: str
 
 
 def stream_message_decode(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
-                          work: str | None = None) -> DataFrame:
-    """Land each record's decoded text in a table (exactly once, via the file sink log)."""
+                          work: str | None = None, kafka_servers: str | None = None) -> DataFrame:
+    """Land each record's decoded text in a table (exactly once, via the file sink log).
+
+    Records come from the ``messages`` table files, or from the Kafka topic when
+    ``kafka_servers`` is given (needs Spark's Kafka connector).
+    """
     work = _work(spark, work, "stream_message_decode")
-    from valence.sources.messages import decode_messages
-    decoded = decode_messages(T.stream_table(spark, tables_dir, "messages"), topic)
+    from valence.sources.messages import decode_messages, read_kafka
+    records = (read_kafka(spark, kafka_servers, topic, starting_offsets="earliest") if kafka_servers
+               else T.stream_table(spark, tables_dir, "messages"))
+    decoded = decode_messages(records, topic)
     out = f"{work}/decoded"
     query = (decoded.writeStream.format("parquet").option("path", out)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
