@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valence.llm import packing, phrase_index, repeated_windows, token_counts
+from valence.llm import jaccard_groups, packing, phrase_index, repeated_windows, token_counts
 from valence.session import work_dir
 from valence.sources.tables import read_table
 
@@ -55,3 +55,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = repeated_windows.remove_repeats(_documents(spark, tables_dir))
     kept = F.trim(F.regexp_replace("text", r"[\x09-\x0D\x20]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to: 3-word shingles, at least 90 percent similar."""
+    return jaccard_groups.jaccard_components(_documents(spark, tables_dir))
