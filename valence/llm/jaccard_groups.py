@@ -6,9 +6,10 @@
    which is the same part for every document, so no link is lost.
 3. The remaining sets are ordered from rare to common shingles. Two sets that
    are similar enough share a shingle within a short prefix of that order.
-4. Sets with the same size and the same prefix form one group. Every shingle
-   first ties the groups that hold it to the group with the fewest unique
-   shingles; these few pairs already join most copies of a text.
+4. Sets with the same size and the same prefix form one group. The members of
+   each group are first compared with one set only: of all groups that share a
+   prefix shingle with theirs, the one whose shingles are held most widely.
+   These few pairs already join most copies of a text.
 5. Then group pairs that share a prefix shingle, pass the size and position
    bounds, and still lie in different components are expanded, and their
    members verified.
@@ -139,7 +140,7 @@ def shingle_sets(documents: DataFrame, length: int) -> DataFrame:
 
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """id, n, n_unique and the shared shingles in its prefix, rare ones first.
+    """id, n, n_unique, mean holders of a shingle, and the shared shingles in its prefix, rare ones first.
 
     Unique shingles come first in the order and match nothing, so they only use
     up the prefix. Sets whose whole prefix is unique have no link and are left out.
@@ -148,8 +149,9 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     common = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     found = tokens.join(common, "token").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("shared"))
     left = F.expr(f"int(n * (100 - {percent}) / 100) + 1 - n_unique")
+    spread = F.aggregate("shared.df", F.lit(0).cast("long"), lambda total, df: total + df) / F.col("n")
     return (found.withColumn("n_unique", F.col("n") - F.size("shared")).withColumn("left", left).where("left > 0")
-            .select("id", "n", "n_unique", F.slice("shared.token", F.lit(1), F.col("left")).alias("prefix")))
+            .select("id", "n", "n_unique", spread.alias("spread"), F.slice("shared.token", F.lit(1), F.col("left")).alias("prefix")))
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,11 +166,11 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     found = prefixes(sets, percent)
     group = ["n", "n_unique", "prefix"]
     members = cut_lineage(found.join(found.groupBy(group).agg(F.min("id").alias("head")), group))
-    heads = members.where("id = head").select("head", "n", "n_unique", F.posexplode("prefix").alias("at", "token"))
+    heads = members.where("id = head").select("head", "n", "n_unique", "spread", F.posexplode("prefix").alias("at", "token"))
     heads = heads.withColumn("at", F.col("at") + F.col("n_unique"))
-    centres = heads.groupBy("token").agg(F.min(F.struct("n_unique", "head")).alias("centre"))
-    star = (heads.join(centres, "token").select(F.col("centre.head").alias("a"), F.col("head").alias("b"))
-            .union(members.select("head", "id")).where("a <> b").distinct())
+    centres = heads.groupBy("token").agg(F.max(F.struct("spread", "head")).alias("centre"))
+    nearest = heads.join(centres, "token").groupBy("head").agg(F.max("centre").alias("centre"))
+    star = members.join(nearest, "head").select(F.col("centre.head").alias("a"), F.col("id").alias("b")).where("a <> b")
     links = cut_lineage(verify(star, sets, percent))
     components = connected_components(links)
 
