@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valence.llm import jaccard_groups, packing, phrase_index, repeated_windows, token_counts
+from valence.llm import chat_format, jaccard_groups, packing, phrase_index, quality_forest, repeated_windows, token_counts
 from valence.session import work_dir
 from valence.sources.tables import read_table
 
@@ -60,3 +60,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to: 3-word shingles, at least 90 percent similar."""
     return jaccard_groups.jaccard_components(_documents(spark, tables_dir))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule statistics of every document and the verdict of a forest calibrated on the quality labels."""
+    return quality_forest.judge_documents(_documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """What can be read back from every formatted conversation: its turns, and the text under the loss mask."""
+    done = chat_format.format_conversations(turns)
+    read = done.select("conv_id", "valid", F.length("formatted").cast("long").alias("formatted_chars"),
+                       chat_format.read_turns(F.col("formatted")).alias("turns"),
+                       chat_format.loss_text(F.col("segments")).alias("loss"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars", "valid")
