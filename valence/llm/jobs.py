@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valence.llm import chat_format, jaccard_groups, packing, phrase_index, quality_forest, repeated_windows, token_counts
+from valence.llm import chat_format, jaccard_groups, packing, phrase_index, quality_forest, repeated_windows, site_style, token_counts
 from valence.session import work_dir
 from valence.sources.tables import read_table
 
@@ -77,3 +77,9 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     return read.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars", "valid")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in characters."""
+    pages = site_style.extract_main_text(read_table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
