@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valence.llm import chat_format, jaccard_groups, packing, phrase_index, quality_forest, repeated_windows, site_style, token_counts
+from valence.llm import chat_format, jaccard_groups, packing, phrase_index, quality_forest, repeated_windows, site_style, token_counts, toxicity_pu
 from valence.session import work_dir
 from valence.sources.tables import read_table
 
@@ -83,3 +83,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page, and its length in characters."""
     pages = site_style.extract_main_text(read_table(spark, tables_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learnt from two thirds of the labelled rows; the rest is held out for testing."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = toxicity_pu.score_documents(_documents(spark, tables_dir), read_table(spark, tables_dir, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= toxicity_pu.DECISION).cast("int").alias("predicted"))
