@@ -28,6 +28,7 @@ from valence.llm.components import connected_components
 from valence.llm.key_exchange import by_group, group_count, range_of, sorted_runs
 from valence.llm.words import SPACE_SEPARATED, Words, mix, per_text, scan, text_bytes, text_slices, windows
 from valence.session import cut_lineage
+from valence.sources.lexicon import bounded_broadcast
 
 TESTED_SHARE = 0.2
 SEVERAL = 0
@@ -208,11 +209,22 @@ def jaccard_components(documents: DataFrame, length: int = 3, percent: int = 90,
         classes.select("set_key", "n", "head", "text.*").where(f"{tolerated} > 0 and head is not null")
         .join(count_shared(rows, length), "text_key", "left")
         .where(f"n_tested - coalesce(shared, 0) <= {tolerated}").select(F.col("head").alias("id")).distinct())
-    few = open_sets.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    texts = rows.join(F.broadcast(open_sets) if few else open_sets, "id", "left_semi")
+    texts = rows.join(bounded_broadcast(open_sets, BROADCAST_IDS), "id", "left_semi")
     sets = cut_lineage(shingle_sets(texts, length).dropDuplicates(["id"]))
     components = link_sets(sets, percent).toDF("set_key", "component")
     named = classes.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     named = named.join(named.groupBy("component").agg(F.min("head").alias("component_id")), "component")
     return (summary.join(named.select("set_key", "n", "component_id"), ["set_key", "n"], "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
+
+
+def keep_one_of_each(documents: DataFrame, length: int = 3, percent: int = 90, id_column: str = "doc_id",
+                     text_column: str = "text") -> DataFrame:
+    """The documents without near copies: of every component, the one with the smallest id stays.
+
+    All columns stay as they are. Rows with a null id stay, and rows that repeat
+    an id stay or go together.
+    """
+    found = jaccard_components(documents, length, percent, id_column, text_column)
+    copies = cut_lineage(found.where(F.col("component_id") < F.col(id_column)).select(id_column).distinct())
+    return documents.join(bounded_broadcast(copies, BROADCAST_IDS), id_column, "left_anti").select(documents.columns)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valence.llm import chat_format, jaccard_groups, packing, phrase_index, quality_forest, repeated_windows, site_style, token_counts, toxicity_pu
+from valence.llm import chat_format, frequency_bloom, jaccard_groups, packing, phrase_index, quality_forest, repeated_windows, site_style, token_counts, toxicity_pu
 from valence.session import work_dir
 from valence.sources.tables import read_table
 
@@ -91,3 +91,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = toxicity_pu.score_documents(_documents(spark, tables_dir), read_table(spark, tables_dir, "labels"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= toxicity_pu.DECISION).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scores = frequency_bloom.score_texts(_documents(spark, tables_dir), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

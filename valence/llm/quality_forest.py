@@ -174,6 +174,14 @@ def fit_judge(ratios: np.ndarray, good: np.ndarray) -> Judge | None:
     return judge
 
 
+def verdicts(texts: pa.Array, judge: Judge | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rule counts, base failures, anomalies, and which texts are kept."""
+    counts, ratios = measure(texts)
+    failed = base_failures(counts)
+    anomaly = judge.anomaly(ratios) if judge else np.zeros(len(counts))
+    return counts, failed, anomaly, ~failed & (anomaly < judge.threshold if judge else True)
+
+
 def judge_from_labels(documents: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> Judge | None:
     """Fit a judge on at most ``most`` labelled rows, picked by a hash of their ids. ``quality`` is 1 for good."""
     picked = (labels.where("quality is not null and id is not null").select("id", "quality")
@@ -208,10 +216,7 @@ def judge_documents(documents: DataFrame, labels: DataFrame, id_column: str = "d
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            counts, ratios = measure(part.column("text"))
-            failed = base_failures(counts)
-            anomaly = judge.anomaly(ratios) if judge else np.zeros(len(counts))
-            kept = ~failed & (anomaly < judge.threshold if judge else True)
+            counts, failed, anomaly, kept = verdicts(part.column("text"), judge)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), *(pa.array(column) for column in counts.T), pa.array(failed), pa.array(anomaly), pa.array(kept)],
                 ["id", *COUNTS, "base_failed", "anomaly", "kept"])
@@ -219,3 +224,16 @@ def judge_documents(documents: DataFrame, labels: DataFrame, id_column: str = "d
     counted = ", ".join(f"{name} long" for name in COUNTS)
     judged = rows.mapInArrow(decide, f"id {id_type}, {counted}, base_failed boolean, anomaly double, kept boolean")
     return judged.withColumnRenamed("id", id_column)
+
+
+def keep_good(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+              quality_column: str = "quality") -> DataFrame:
+    """The documents that ``judge_documents`` keeps, with all their columns as they are."""
+    rows = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
+    judge = judge_from_labels(rows, labels.select(labels[id_column].alias("id"), labels[quality_column].alias("quality")))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, text_column):
+            yield part.filter(pa.array(verdicts(part.column(text_column), judge)[3]))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -14,12 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from valence.llm.key_exchange import by_group, group_count, range_of, sorted_runs
 from valence.llm.words import SPACE_SEPARATED, covered, mix, per_text, scan, text_bytes, text_slices, windows
 
-CUT = pa.schema({"id": pa.int64(), "text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
-
 BLOCK = "part int, documents binary, hashes binary"
 
 
@@ -85,30 +84,33 @@ def cut_words(part: pa.RecordBatch, repeated: np.ndarray, length: int) -> pa.Rec
     new_offsets = np.concatenate([[0], np.cumsum(kept)])[offsets]
     texts = pa.LargeStringArray.from_buffers(len(part), pa.py_buffer(new_offsets.astype(np.int64)), pa.py_buffer(data[kept].tobytes()))
     return pa.RecordBatch.from_arrays(
-        [ids, texts.cast(pa.string()), pa.array(words.counts), pa.array(per_text(gone, words.first))],
-        ["id", "text", "n_words", "n_removed"])
+        [ids, texts.cast(pa.string()), pa.array(words.counts), pa.array(per_text(gone, words.first)), part.column("rest")],
+        ["id", "text", "n_words", "n_removed", "rest"])
 
 
-def remove_repeats(documents: DataFrame, length: int = 13, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 13, id_column: str = "doc_id", text_column: str = "text",
+                   carried: tuple[str, ...] = ()) -> DataFrame:
     """Every document without the words that lie in a window also found in a document with a smaller id.
 
     Windows are ``length`` consecutive words and are judged on the input, so
-    removals do not depend on each other. Returns id, text, n_words and
-    n_removed for every input row. A null text is empty; a document with a null
+    removals do not depend on each other. Returns id, text, n_words, n_removed
+    and the ``carried`` columns for every input row. A null text is empty; a document with a null
     id keeps all its words and removes none elsewhere; rows that repeat an id
     do not count as earlier than each other. Ids are whole numbers.
     """
-    rows = documents.select(documents[id_column].cast("long").alias("id"), documents[text_column].alias("text"))
+    rest = F.struct(*(documents[name] for name in carried)) if carried else F.lit(None).cast("boolean")
+    rows = documents.select(documents[id_column].cast("long").alias("id"), documents[text_column].alias("text"), rest.alias("rest"))
     groups = group_count(rows)
-    repeats = find_repeats(rows, length, groups)
+    repeats = find_repeats(rows.select("id", "text"), length, groups)
 
     def cut(texts: pa.Table, blocks: pa.Table) -> pa.Table:
         repeated = np.sort(_pair_keys(*_unpacked(blocks)))
-        batches = texts.combine_chunks().to_batches()
-        done = [cut_words(part, repeated, length) for part in text_slices(iter(batches))]
-        return pa.Table.from_batches(done, done[0].schema if done else CUT)
+        parts = list(text_slices(iter(texts.combine_chunks().to_batches()))) or [pa.RecordBatch.from_pylist([], texts.schema)]
+        return pa.Table.from_batches([cut_words(part, repeated, length) for part in parts])
 
     parted = rows.withColumn("part", F.expr(f"int(pmod(id, {groups}))"))
     cut_texts = parted.groupBy("part").cogroup(repeats.groupBy("part")).applyInArrow(
-        cut, "id long, text string, n_words long, n_removed long")
-    return cut_texts.withColumnRenamed("id", id_column)
+        cut, T.StructType([*rows.select("id", "text").schema, T.StructField("n_words", T.LongType()),
+                           T.StructField("n_removed", T.LongType()), rows.schema["rest"]]))
+    return cut_texts.select(F.col("id").alias(id_column), F.col("text").alias(text_column), "n_words", "n_removed",
+                            *(F.col("rest")[name].alias(name) for name in carried))
