@@ -49,7 +49,8 @@ def find_repeats(documents: DataFrame, length: int, groups: int) -> DataFrame:
             hashes, at = windows(words, length)
             owners = np.asarray(part.column("id"), np.int64)[words.doc[at]]
             hashes, owners, first = sorted_runs(hashes, owners)
-            yield _blocks(by_group(range_of(hashes[first], groups).astype(np.int64), owners[first], hashes[first]))
+            in_order = np.flatnonzero(first)[np.argsort(owners[first], kind="stable")]  # runs of one owner compress well
+            yield _blocks(by_group(range_of(hashes[in_order], groups).astype(np.int64), owners[in_order], hashes[in_order]))
             hashes, owners = hashes[~first], owners[~first]
             yield _blocks(by_group(-1 - owners % groups, owners, hashes))
 
