@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -26,22 +27,37 @@ from tokenizers import Tokenizer
 from valence.llm.words import SPACE_SEPARATED, scan, text_bytes, text_slices
 
 CACHED_WORDS = 1_500_000
+SLICE_BYTES = 4 << 20
 PIECES = "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def _kinds(letters: bytes, marks: bytes) -> np.ndarray:
+    kinds = np.zeros(256, np.uint8)
+    kinds[np.frombuffer(letters, np.uint8)] = 1
+    kinds[np.frombuffer(marks, np.uint8)] = 2
+    return kinds
+
+
+# Where one of the first kind meets one of the second, a text can be cut; other bytes stay with their neighbours.
+CUT_KINDS = _kinds(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", b"!\"#$%&()*+,-./:;=?@[]^_`{}~")
+PROBES = ["an answer", "1 a\n\t 2", "it 's, it's", "(a,b.) x1!? #y", "end."]
+
+
 class TextEncoder:
     """Token ids of whole texts, the same as the tokenizer gives them, with repeated words encoded once.
 
-    Words are encoded apart only if the tokenizer drops white space, so that
-    no token can reach across it; otherwise every text is encoded whole.
+    Words are encoded apart only if the tokenizer drops white space and cuts
+    between letters and marks, so that no token can reach across. A tokenizer
+    for which that fails on ``PROBES`` encodes every text whole.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        probe = ["an answer", "1 a\n\t 2", "it 's"]
-        self.by_word = all(self._encode([t])[0] == sum(self._encode(t.split()), []) for t in probe)
         self.forget()
+        self.by_word = True
+        ids, begins = self(pa.array(PROBES))
+        self.by_word = all(ids[b:e].tolist() == whole for b, e, whole in zip(begins, begins[1:], self._encode(PROBES)))
 
     def forget(self) -> None:
         self.known: dict[int, int] = {}
@@ -56,22 +72,25 @@ class TextEncoder:
             encoded = self._encode(texts.fill_null("").to_pylist())
             return np.array(sum(encoded, []), np.uint32), np.cumsum([0, *map(len, encoded)])
         data, offsets = text_bytes(texts)
-        words = scan(data, offsets, SPACE_SEPARATED)
+        kinds = CUT_KINDS[data]
+        cuts = np.flatnonzero(kinds[1:] + kinds[:-1] == 3) + 1
+        words = scan(data, offsets, SPACE_SEPARATED, cuts=cuts)
         which, distinct = pd.factorize(words.hashes)
         example = np.zeros(len(distinct), np.int64)
         example[which[::-1]] = np.arange(len(which))[::-1]
         if len(self.known) > CACHED_WORDS:
             self.forget()
         keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
+        number = np.fromiter(map(self.known.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(number < 0)
+        if len(new):
             raw = data.tobytes()
-            begins, ends = words.starts[example[new]].tolist(), words.ends[example[new]].tolist()
-            encoded = self._encode([raw[b:e].decode() for b, e in zip(begins, ends)])
-            self.known.update(zip((keys[i] for i in new), range(len(self.begins) - 1, len(self.begins) - 1 + len(new))))
+            encoded = self._encode([raw[b:e].decode() for b, e in zip(words.starts[example[new]].tolist(), words.ends[example[new]].tolist())])
+            number[new] = np.arange(len(self.begins) - 1, len(self.begins) - 1 + len(new))
+            self.known.update(zip(distinct[new].tolist(), number[new].tolist()))
             self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum([len(x) for x in encoded])])
-            self.ids = np.concatenate([self.ids, np.array([i for x in encoded for i in x], np.uint32)])
-        number = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[which]
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)])
+        number = number[which]
         begins, lengths = self.begins[number], self.begins[number + 1] - self.begins[number]
         total = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.repeat(begins - total[:-1], lengths) + np.arange(total[-1])]
@@ -118,13 +137,14 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 20
         encode = TextEncoder(definition)
         sequence_base = TaskContext.get().partitionId() << 36
         waiting: list[tuple] = []
+        id_arrow = None
 
         def fill(pieces: list[tuple], rooms: list[int]) -> pa.RecordBatch:
             nonlocal sequence_base
             rows = [(pieces[piece], start, size, sequence, offset)
                     for piece, start, size, sequence, offset in place([len(p[2]) for p in pieces], rooms, quadratic_scale)]
             out = pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([p[0] for p, *_ in rows]), pa.array([p[1] + start for p, start, *_ in rows], pa.int64()),
+                [pa.array([p[0] for p, *_ in rows], id_arrow), pa.array([p[1] + start for p, start, *_ in rows], pa.int64()),
                  pa.array([size for _, _, size, _, _ in rows], pa.int64()),
                  pa.array([p[2][start : start + size].tobytes() for p, start, size, *_ in rows], pa.binary()),
                  pa.array([p[3] for p, *_ in rows], pa.int64()),
@@ -134,11 +154,13 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 20
             sequence_base += len(rooms)
             return out
 
-        for part in text_slices(batches):
+        for part in text_slices(batches, most=SLICE_BYTES):
             ids, begins = encode(part.column("text"))
-            for row in range(len(part)):
-                own = np.append(ids[begins[row] : begins[row + 1]], np.uint32(end_id)).astype("<u4")
-                waiting.append((part.column("id").slice(row, 1), 0, own, len(own)))
+            ids = np.insert(ids, begins[1:], end_id).astype("<u4")
+            begins = (begins + np.arange(len(begins))).tolist()
+            id_arrow = part.column("id").type
+            for name, begin, end in zip(part.column("id").to_pylist(), begins, begins[1:]):
+                waiting.append((name, 0, ids[begin:end], end - begin))
             spare = sum(len(p[2]) for p in waiting) % capacity
             full = sum(len(p[2]) for p in waiting) // capacity
             if not full:

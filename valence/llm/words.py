@@ -85,13 +85,19 @@ class Words:
         return np.diff(self.first)
 
 
-def scan(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, fold_case: bool = False) -> Words:
-    """Find the maximal runs of ``word_bytes`` in each text and hash them, A-Z as a-z if ``fold_case``."""
+def scan(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, fold_case: bool = False,
+         cuts: np.ndarray | None = None) -> Words:
+    """Find the maximal runs of ``word_bytes`` in each text and hash them, A-Z as a-z if ``fold_case``.
+
+    ``cuts`` are positions in ``data``, from 1 on, where a run is cut in two.
+    """
     inside = word_bytes[data]
     size = len(data)
     before, after = np.zeros(size, bool), np.zeros(size, bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     edges = offsets[(offsets > 0) & (offsets < size)]
+    if cuts is not None:
+        edges = np.concatenate([edges, cuts])
     before[edges], after[edges - 1] = False, False
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
