@@ -30,7 +30,6 @@ from valence.llm.words import SPACE_SEPARATED, Words, mix, per_text, scan, text_
 from valence.session import cut_lineage
 from valence.sources.lexicon import bounded_broadcast
 
-TESTED_SHARE = 0.2
 SEVERAL = 0
 BROADCAST_IDS = 4_000_000
 
@@ -63,11 +62,16 @@ def _text_keys(words: Words) -> np.ndarray:
     return _wrapping_sums(mix(words.hashes ^ mix(place.astype(np.uint64))), words.first) | np.uint64(1)
 
 
-def _tested(hashes: np.ndarray) -> np.ndarray:
-    return hashes < np.uint64(int(TESTED_SHARE * 2**64))
+def tested_share(percent: int) -> float:
+    """The part of the hash range that is tested: twice the share of shingles that a linked set may have alone."""
+    return 2 * (100 - percent) / 100
 
 
-def summarise(documents: DataFrame, length: int) -> DataFrame:
+def _tested(hashes: np.ndarray, share: float) -> np.ndarray:
+    return hashes < np.uint64(min(int(share * 2**64), 2**64 - 1))
+
+
+def summarise(documents: DataFrame, length: int, share: float) -> DataFrame:
     """id, n (distinct shingles), n_tested, and keys of the set and of the word sequence, for every row."""
     def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -76,39 +80,46 @@ def summarise(documents: DataFrame, length: int) -> DataFrame:
             rows, hashes, _ = sorted_runs(rows, hashes)
             first = np.searchsorted(rows, np.arange(len(part) + 1))
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(np.diff(first)), pa.array(per_text(_tested(hashes), first)),
+                [part.column("id"), pa.array(np.diff(first)), pa.array(per_text(_tested(hashes, share), first)),
                  pa.array(_set_keys(hashes, first)), pa.array(_text_keys(words).view(np.int64))],
                 ["id", "n", "n_tested", "set_key", "text_key"])
 
     return documents.mapInArrow(summary, "id long, n long, n_tested long, set_key long, text_key long")
 
 
-def count_shared(documents: DataFrame, length: int) -> DataFrame:
-    """For every word sequence, how many of its tested shingles occur in another sequence too."""
+def count_shared(documents: DataFrame, length: int, share: float) -> DataFrame:
+    """For every word sequence, how many of its tested shingles occur in another sequence too.
+
+    Within a range, 32 bits of a hash are sent. A rare collision only makes the
+    test milder.
+    """
     ranges = group_count(documents)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             words = scan(*text_bytes(part.column("text")), SPACE_SEPARATED, fold_case=True)
             hashes, rows = shingles(words, length)
-            kept = _tested(hashes)
+            kept = _tested(hashes, share)
             hashes, owners, first = sorted_runs(hashes[kept], _text_keys(words)[rows[kept]])
             begins = np.flatnonzero(first)
             alone = np.diff(np.append(begins, len(hashes))) == 1
             settled = np.ones(len(hashes), bool)
             settled[begins[alone]] = False
             sent = np.where(alone, owners[begins], np.uint64(SEVERAL))
-            groups = (hashes[begins] / np.uint64(1) * (ranges / (TESTED_SHARE * 2**64))).astype(np.int64)
-            rows = list(by_group(np.minimum(groups, ranges - 1), sent, hashes[begins]))
+            groups = np.minimum((hashes[begins].astype(float) * (ranges / (share * 2**64))).astype(np.int64), ranges - 1)
+            order = np.argsort(sent, kind="stable")  # runs of one owner compress well
+            rows = list(by_group(groups[order], sent[order], hashes[begins][order].astype(np.uint32)))
             keys, counts = np.unique(owners[settled], return_counts=True)
             yield _blocks(rows)
             yield _blocks([(-1 - int(hashes[0] % np.uint64(ranges)), keys.tobytes(), counts.astype(np.uint64).tobytes())] if len(keys) else [])
 
     def meet(table: pa.Table) -> pa.Table:
         owners = np.frombuffer(b"".join(table.column("owners").to_pylist()), np.uint64)
-        values = np.frombuffer(b"".join(table.column("values").to_pylist()), np.uint64)
-        if table.column("part")[0].as_py() >= 0:
-            hashes, owners, first = sorted_runs(values, owners)
+        values = b"".join(table.column("values").to_pylist())
+        if table.column("part")[0].as_py() < 0:
+            values = np.frombuffer(values, np.uint64)
+        else:
+            hashes, owners, first = sorted_runs(np.frombuffer(values, np.uint32), owners)
             begins = np.flatnonzero(first)
             sizes = np.diff(np.append(begins, len(hashes)))
             shared = np.repeat((sizes > 1) | (owners[begins] == SEVERAL), sizes) & (owners != SEVERAL)
@@ -202,12 +213,12 @@ def jaccard_components(documents: DataFrame, length: int = 3, percent: int = 90,
     """
     rows = documents.select(documents[id_column].cast("long").alias("id"), documents[text_column].alias("text"))
     tolerated = f"int(n * (100 - {percent}) / 100)"
-    summary = cut_lineage(summarise(rows, length))
+    summary = cut_lineage(summarise(rows, length, tested_share(percent)))
     classes = summary.where("n > 0").groupBy("set_key", "n").agg(
         F.min("id").alias("head"), F.min(F.struct("text_key", "n_tested")).alias("text"))
     open_sets = cut_lineage(
         classes.select("set_key", "n", "head", "text.*").where(f"{tolerated} > 0 and head is not null")
-        .join(count_shared(rows, length), "text_key", "left")
+        .join(count_shared(rows, length, tested_share(percent)), "text_key", "left")
         .where(f"n_tested - coalesce(shared, 0) <= {tolerated}").select(F.col("head").alias("id")).distinct())
     texts = rows.join(bounded_broadcast(open_sets, BROADCAST_IDS), "id", "left_semi")
     sets = cut_lineage(shingle_sets(texts, length).dropDuplicates(["id"]))

@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from valence.llm.words import SPACE_SEPARATED, scan, text_bytes, text_slices
 
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 700_000
 SLICE_BYTES = 4 << 20
 PIECES = "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
