@@ -41,11 +41,6 @@ def embedding_vocabulary(tokens: DataFrame, min_count: int = 1) -> DataFrame:
             .where(F.col("count") >= int(min_count)))
 
 
-def keep_probability(share) -> F.Column:
-    ratio = F.lit(SUBSAMPLE_T) / share
-    return F.least(F.lit(1.0), F.sqrt(ratio) + ratio)
-
-
 def _unit_hash(seed: int, *cols) -> F.Column:
     return uniform_hash(*cols, seed=seed) / F.lit(float(1 << 63))
 
@@ -55,12 +50,13 @@ def subsample_tokens(tokens: DataFrame, vocab: DataFrame, seed: int = 0, t: floa
 
     Only words that can be dropped (share > t) are looked up; that table has
     fewer than 1/t rows per corpus, so it is replicated to every task. Kept
-    tokens stay in their original order.
+    tokens stay in their original order. Documents are dealt out by id before
+    their tokens are exploded, so regrouping them moves nothing.
     """
     frequent = vocab.where(F.col("share") > F.lit(t)).select(
         "corpus", "word", F.least(F.lit(1.0), F.sqrt(F.lit(t) / F.col("share")) + F.lit(t) / F.col("share"))
         .alias("p"))
-    rows = tokens.select("doc_id", "corpus", F.posexplode_outer("tokens").alias("pos", "word"))
+    rows = tokens.select("doc_id", "corpus", "tokens").repartition("doc_id").select("doc_id", "corpus", F.posexplode_outer("tokens").alias("pos", "word"))
     joined = rows.join(F.broadcast(frequent), ["corpus", "word"], "left")
     u = _unit_hash(seed, F.col("doc_id"), F.col("pos"))
     kept = F.when(F.col("word").isNotNull() & (F.col("p").isNull() | (u < F.col("p"))),

@@ -36,7 +36,7 @@ def with_quantile_bucket(df: DataFrame, col: str, out: str, buckets: int = HASH_
     """
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted({float(v) for v in df.approxQuantile(col, probs, relative_error)})
-    splits = [float("-inf"), *cuts, float("inf")]
+    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
     keyed = df.withColumn("_qb_in", F.col(col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_qb_in", outputCol=out, handleInvalid="keep").transform(keyed)
     return bucketed.withColumn(out, F.col(out).cast("long")).drop("_qb_in")

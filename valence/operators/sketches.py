@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from valence.functions.text import tweet_tokens, window_start
 from valence.operators.scoring import distinct_status_hits
+from valence.session import cut_lineage
 from valence.sources.lexicon import bounded_broadcast
 
 HOUR = 3600
@@ -48,6 +49,7 @@ def heavy_tokens(posts: DataFrame, share: float = 0.01, slack: float = 0.9, seco
     candidates = (upper.join(F.broadcast(per_day), "day")
                   .where(F.col("upper") >= F.lit(share * slack) * F.col("day_posts"))
                   .select("day", "token"))
+    candidates = cut_lineage(candidates)
     # At most tokens-per-post / threshold candidates per day, so the table grows
     # only with the days covered; its size is checked before it is replicated.
     exact = (exploded.join(bounded_broadcast(candidates, CANDIDATES_BROADCAST_MAX), ["day", "token"], "left_semi")

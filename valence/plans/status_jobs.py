@@ -15,7 +15,7 @@ from valence.operators import filters, quality, scoring
 from valence.session import work_dir
 from valence.sources import tables as T
 from valence.sources.lexicon import load_lexicon
-from valence.sources.messages import DEFAULT_TOPIC, decode_messages, encode_statuses, write_record_folder
+from valence.sources.messages import DEFAULT_TOPIC, decode_messages, encode_statuses, write_kafka, write_record_folder
 
 
 def _lexicon(spark, tables_dir):
@@ -359,16 +359,21 @@ def message_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_publish(spark: SparkSession, tables_dir: str, languages=("en",),
                    box=filters.WHOLE_GLOBE, track: list[str] | None = None,
-                   topic: str = DEFAULT_TOPIC, out_dir: str | None = None) -> DataFrame:
+                   topic: str = DEFAULT_TOPIC, out_dir: str | None = None,
+                   kafka_servers: str | None = None) -> DataFrame:
     """Filter posts and publish each kept text once as a UTF-8 record to ``topic``.
 
-    Records are written to ``out_dir`` (a fresh folder under the shared root
-    by default) in files of at most 1,000 records, and read back.
+    Records go to the Kafka topic when ``kafka_servers`` is given. Otherwise they
+    are written in files of at most 1,000 records to a fresh folder for this run,
+    under ``out_dir`` or the shared root, and read back.
     """
     kept = filters.publish_filter(T.statuses(spark, tables_dir), list(languages), box, track)
     records = (encode_statuses(scoring.dedup_statuses(kept, ["text"]))
                .withColumn("topic", F.lit(topic)))
-    folder = out_dir or work_dir(spark, "status_publish")
+    if kafka_servers:
+        write_kafka(records, kafka_servers, topic)
+        return records
+    folder = work_dir(spark, "status_publish", out_dir)
     write_record_folder(records, folder, batch_records=1000)
     return spark.read.schema("status_id bigint, key binary, value binary, topic string").parquet(folder)
 

@@ -5,9 +5,10 @@ Every job reads its input as a file stream (or a Kafka topic via
 one work folder, and returns the job's output read back as a batch DataFrame.
 Passing the same ``work`` folder again resumes from the checkpoint.
 
-By default a job runs until the input present at start is consumed or the run
-length passes, whichever comes first, then stops gracefully; ``run_once=False``
-switches to a processing-time trigger for a timed run.
+By default a job runs until the input present at start is consumed, however long
+that takes. ``run_once=False`` switches to a processing-time trigger for a run
+of ``duration`` seconds (``None``: until stopped), which ends after the batch in
+flight.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def run_polarity_counts(spark: SparkSession, records: DataFrame, lexicon: DataFr
              .option("checkpointLocation", f"{work}/checkpoint")
              .trigger(**runner.trigger_options(run_once, TRIGGER_SECONDS))
              .start())
-    runner.run_bounded(query, duration)
+    runner.run_bounded(query, None if run_once else duration)
     lexicon.unpersist()
     return runner.merged_history(spark, history)
 
@@ -111,7 +112,7 @@ def stream_count_history(spark: SparkSession, tables_dir: str, topic: str = DEFA
 
 def stream_bounded_run(spark: SparkSession, tables_dir: str, duration: float = RUN_SECONDS,
                        run_once: bool = True, work: str | None = None) -> DataFrame:
-    """Run the count job for ``duration`` seconds, or until the input present at start is consumed."""
+    """Run the count job until the input present at start is consumed, or timed for ``duration`` seconds."""
     records = T.stream_table(spark, tables_dir, "messages")
     return run_polarity_counts(spark, records, _lexicon(spark, tables_dir),
                                _work(spark, work, "stream_bounded_run"), DEFAULT_TOPIC,
@@ -148,14 +149,11 @@ def stream_running_totals(spark: SparkSession, tables_dir: str, topic: str = DEF
     query = (totals.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
-    runner.run_bounded(query, RUN_SECONDS)
+    runner.run_bounded(query, None)
     polarities = spark.range(1).select(F.explode(F.array(*[F.lit(p) for p in POLARITIES])).alias("polarity"))
-    try:
-        history = spark.read.schema("polarity string, n bigint, batch_id bigint").parquet(emitted)
-        last = history.agg(F.max("batch_id").alias("b")).first()["b"]
-        latest = history.where(F.col("batch_id") == last).select("polarity", "n")
-    except Exception:
-        latest = spark.createDataFrame([], "polarity string, n bigint")
+    history = runner.read_written(spark, emitted, "polarity string, n bigint, batch_id bigint")
+    last = history.agg(F.max("batch_id").alias("b")).first()["b"]
+    latest = history.where(F.col("batch_id") == F.lit(last)).select("polarity", "n")
     return (polarities.join(latest, "polarity", "left")
             .select("polarity", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
@@ -267,7 +265,8 @@ def stream_status_publish(spark: SparkSession, tables_dir: str, languages=("en",
     """Filter arriving posts and publish each kept row's text as a record, as it arrives.
 
     Offline the records land in a Parquet folder of the broker schema (files of
-    at most 1,000 records); with ``kafka_servers`` they go to the Kafka topic.
+    at most 1,000 records); with ``kafka_servers`` they go to the Kafka topic and
+    the result lists the posts that now pass the filters.
     """
     work = _work(spark, work, "stream_status_publish")
     posts = T.stream_table(spark, tables_dir, "statuses")
@@ -283,6 +282,10 @@ def stream_status_publish(spark: SparkSession, tables_dir: str, languages=("en",
         writer = writer.format("parquet").option("path", out).option("maxRecordsPerFile", 1000)
     query = writer.start()
     runner.run_bounded(query, None)
+    if kafka_servers:
+        passing = filters.publish_filter(T.statuses(spark, tables_dir), list(languages), box, track)
+        return passing.select("status_id", F.lit(None).cast("binary").alias("key"), encode_utf8("text").alias("value"),
+                              F.lit(topic).alias("topic"))
     return spark.read.schema("status_id bigint, key binary, value binary, topic string").parquet(out)
 
 

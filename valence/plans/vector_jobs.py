@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from valence.operators import embedding, evaluation, naive_bayes
 from valence.operators.logistic import fit_penalised_logistic
-from valence.operators.ordering import bucketed_row_number, hash_bucket, uniform_hash
+from valence.operators.ordering import uniform_hash
 from valence.plans import corpus_jobs
 from valence.session import cut_lineage, map_concurrently
 from valence.sources import tables as T
@@ -155,93 +155,83 @@ def token_subsample(spark: SparkSession, tables_dir: str, seed: int = 0, t: floa
 
 
 def _training_sequences(tokens: DataFrame, seed: int) -> DataFrame:
-    """Subsampled token lists in the seeded shuffle order (corpus, rank, tokens)."""
-    vocab = embedding.embedding_vocabulary(tokens)
-    thinned = embedding.subsample_tokens(tokens, vocab, seed)
-    keyed = thinned.withColumn("_h", uniform_hash(F.col("doc_id"), seed=seed))
-    ranked = bucketed_row_number(keyed, ["corpus"], ["_h", "doc_id"], hash_bucket(F.col("_h")), "rank")
-    return ranked.select("corpus", "rank", "tokens")
+    """Subsampled token lists in seeded random order. Spark deals them out to its training tasks again."""
+    thinned = embedding.subsample_tokens(tokens, embedding.embedding_vocabulary(tokens), seed)
+    return thinned.orderBy(uniform_hash(F.col("doc_id"), seed=seed), "doc_id").select("corpus", "tokens")
 
 
 def _corpora(tokens: DataFrame) -> list[str]:
     return sorted(r["corpus"] for r in tokens.select("corpus").distinct().collect())
 
 
-def word2vec_partitions(spark: SparkSession, tokens: int) -> int:
-    """Training partitions for ``tokens`` training tokens.
+def fit_corpus_models(spark: SparkSession, tables_dir: str, seed: int = 0, train_only: bool = False,
+                      vector_size: int = embedding.VECTOR_SIZE, partitions: int | None = None, min_count: int = 1):
+    """{corpus: Word2VecModel}, one fit per corpus on its thinned, shuffled token sequences.
 
-    One partition per ``TOKENS_PER_PARTITION`` tokens, at most the cluster's
-    parallelism and ``MAX_PARTITIONS``: each partition trains its own copy of
-    the vectors and the copies are merged after every pass, so more copies
-    train faster but blur the vectors.
+    Each of ``partitions`` tasks (default: the cluster's parallelism) trains its
+    own copy of the vectors, and the copies are merged after every pass. A
+    corpus without any word of at least ``min_count`` occurrences has no model.
     """
-    cap = min(spark.sparkContext.defaultParallelism, MAX_PARTITIONS)
-    return int(max(1, min(cap, tokens // TOKENS_PER_PARTITION)))
-
-
-TOKENS_PER_PARTITION = 20_000
-MAX_PARTITIONS = 64
-
-
-def fit_corpus_models(spark: SparkSession, tables_dir: str, seed: int = 0, train_only: bool = False,
-                      vector_size: int = embedding.VECTOR_SIZE, partitions: int | None = None):
-    """{corpus: Word2VecModel}, one fit per corpus on its thinned, shuffled token sequences."""
     tokens = corpus_jobs.corpus_tokens_frame(spark, tables_dir)
     if train_only:
         tokens = tokens.where(F.col("split") == "train")
     sequences = _training_sequences(tokens, seed).persist()
-    sizes = {r["corpus"]: r["n"] for r in
-             sequences.groupBy("corpus").agg(F.sum(F.size("tokens")).alias("n")).collect()}
+    words = sequences.select("corpus", F.explode("tokens").alias("word")).groupBy("corpus", "word").count()
+    corpora = _corpora(words.where(F.col("count") >= min_count))
+
     def fit(corpus):
-        ordered = sequences.where(F.col("corpus") == corpus).orderBy("rank")
-        parts = partitions or word2vec_partitions(spark, sizes[corpus] or 0)
-        return embedding.fit_word_vectors(ordered, seed=seed, vector_size=vector_size, partitions=parts)
+        return embedding.fit_word_vectors(sequences.where(F.col("corpus") == corpus), seed=seed, vector_size=vector_size,
+                                          min_count=min_count, partitions=partitions or spark.sparkContext.defaultParallelism)
 
-    corpora = sorted(sizes)
     models = dict(zip(corpora, map_concurrently(fit, corpora)))
     sequences.unpersist()
     return models
 
 
-def word_vectors(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
-    """100-dimensional skip-gram word vectors per corpus."""
-    models = fit_corpus_models(spark, tables_dir, seed)
-    frames = [embedding.word_vector_rows(m, c) for c, m in models.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+def _union(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
+    out = empty
+    for frame in frames:
+        out = out.unionByName(frame)
     return out
 
 
-def _document_embeddings(spark, tables_dir, seed, train_only):
-    models = fit_corpus_models(spark, tables_dir, seed, train_only)
+def word_vectors(spark: SparkSession, tables_dir: str, seed: int = 0, min_count: int = 1) -> DataFrame:
+    """100-dimensional skip-gram word vectors per corpus."""
+    models = fit_corpus_models(spark, tables_dir, seed, min_count=min_count)
+    return _union([embedding.word_vector_rows(m, c) for c, m in models.items()],
+                  spark.createDataFrame([], "corpus string, word string, vector array<double>"))
+
+
+def _document_embeddings(spark, tables_dir, seed, train_only, min_count=1):
+    """Documents of corpora without a model get zeros, like documents without known words."""
+    models = fit_corpus_models(spark, tables_dir, seed, train_only, min_count=min_count)
     tokens = corpus_jobs.corpus_tokens_frame(spark, tables_dir)
-    frames = [embedding.average_vectors(m, tokens.where(F.col("corpus") == c))
-              .select("doc_id", "corpus", "split", "label", "embedding") for c, m in models.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    columns = ["doc_id", "corpus", "split", "label", "embedding"]
+    zeros = F.array_repeat(F.lit(0.0), embedding.VECTOR_SIZE)
+    others = tokens.where(~F.col("corpus").isin(*models)).withColumn("embedding", zeros).select(columns)
+    return _union([embedding.average_vectors(m, tokens.where(F.col("corpus") == c)).select(columns) for c, m in models.items()], others)
 
 
 def document_embeddings(spark: SparkSession, tables_dir: str, seed: int = 0,
-                        train_only: bool = False) -> DataFrame:
+                        train_only: bool = False, min_count: int = 1) -> DataFrame:
     """The mean word vector of every labelled document, learned without labels."""
-    return _document_embeddings(spark, tables_dir, seed, train_only)
+    return _document_embeddings(spark, tables_dir, seed, train_only, min_count)
 
 
-def train_evaluate_embedding(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+def train_evaluate_embedding(spark: SparkSession, tables_dir: str, seed: int = 0, min_count: int = 1) -> DataFrame:
     """Per corpus: Gaussian NB and logistic regression on document embeddings, evaluated on test lines.
 
     Gaussian NB for all corpora is one grouped aggregate and one scoring pass;
     logistic regression is one distributed fit per corpus, the corpora fitted
-    side by side.
+    side by side. A corpus without training or without test lines is left out.
     """
-    docs = _document_embeddings(spark, tables_dir, seed, False) \
+    docs = _document_embeddings(spark, tables_dir, seed, False, min_count) \
         .select("doc_id", "corpus", "split", "label", F.col("embedding").alias("x"))
     # Several fits and scoring passes read the embeddings: materialise them once
     # in the shared checkpoint folder.
     docs = cut_lineage(docs)
+    complete = docs.groupBy("corpus").agg(F.count_distinct("split").alias("splits")).where("splits = 2").select("corpus")
+    docs = docs.where(F.col("corpus").isin(*_corpora(complete)))
     train, test = docs.where(F.col("split") == "train"), docs.where(F.col("split") == "test")
     nb_pred = (naive_bayes.gaussian_log_odds(naive_bayes.gaussian_model(train, ["corpus"]), test, ["corpus"])
                .select("corpus", "label", "prediction"))
@@ -251,10 +241,7 @@ def train_evaluate_embedding(spark: SparkSession, tables_dir: str, seed: int = 0
         return (_scores(view.where(F.col("split") == "test"), weights, intercept)
                 .select("corpus", "label", (F.col("score") > 0).cast("int").alias("prediction")))
 
-    lr_parts = map_concurrently(fit, _corpora(docs))
-    lr_pred = lr_parts[0]
-    for part in lr_parts[1:]:
-        lr_pred = lr_pred.unionByName(part)
+    lr_pred = _union(map_concurrently(fit, _corpora(docs)), spark.createDataFrame([], "corpus string, label int, prediction int"))
     corpora = docs.select("corpus").distinct()
     cols = ["corpus", "model", "tp", "fn", "fp", "tn", "accuracy"]
     frames = []

@@ -58,8 +58,9 @@ def write_corpus(lines: DataFrame, corpus_dir: str, quarantine_dir: str) -> None
 
 
 def read_written_corpus(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    return (spark.read.parquet(corpus_dir)
-            .select("doc_id", "corpus", "split", F.col("label").cast("int").alias("label"), "text"))
+    """The written corpus. Corpus names stay strings, whatever they look like."""
+    return (spark.read.schema("doc_id bigint, text string, corpus string, split string, label int").parquet(corpus_dir)
+            .select("doc_id", "corpus", "split", "label", "text"))
 
 
 def read_corpus_files(spark: SparkSession, root: str) -> DataFrame:

@@ -6,8 +6,6 @@ so Catalyst prunes columns and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 STATUSES_SCHEMA = ("status_id bigint, created_at timestamp, user_id bigint, lang string, "
@@ -73,18 +71,11 @@ def embeddings(spark, tables_dir):
     return read_table(spark, tables_dir, "embeddings")
 
 
-def _is_directory_table(path: str) -> bool:
-    """True for a table stored as a folder of Parquet files.
-
-    Local paths are checked; tables on remote file systems are folders as Spark
-    writes them.
-    """
-    if path.startswith("file:"):
-        path = path[len("file:"):].lstrip("/")
-        path = "/" + path
-    elif "://" in path:
-        return True
-    return os.path.isdir(path)
+def _find(spark: SparkSession, path: str) -> list:
+    """Hadoop's status of everything that ``path``, which may be a glob, matches on its own file system."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return list(system.globStatus(hadoop_path) or [])
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None = None,
@@ -95,12 +86,15 @@ def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None =
     that folder, so new files landing in it are picked up. A table stored as a
     single file is read by watching ``folder`` for files named like it
     (``glob``, default ``<name>*.parquet``); ``folder`` may itself be a glob
-    such as ``landing/*``.
+    such as ``landing/*``. Raises when there is no such table or folder.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     table = table_path(folder, name)
-    if glob is None and _is_directory_table(table):
+    found = _find(spark, table if glob is None else folder)
+    if not found and not (glob is None and _find(spark, f"{folder.rstrip('/')}/{name}*.parquet")):
+        raise FileNotFoundError(f"no table {name} in {folder}")
+    if glob is None and found and found[0].isDirectory():
         return reader.option("pathGlobFilter", "*.parquet").parquet(table)
     return reader.option("pathGlobFilter", glob or f"{name}*.parquet").parquet(folder)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,16 +19,27 @@ from pyspark.sql.streaming import StreamingQuery
 HISTORY_SCHEMA = "window_start timestamp, window_end timestamp, polarity string, n bigint, batch_id bigint"
 
 
-def stop_gracefully(query: StreamingQuery, poll_seconds: float = 0.1, max_wait: float = 600.0) -> None:
-    """Stop after the batch in flight completes (an interrupted batch replays on restart)."""
-    deadline = time.monotonic() + max_wait
-    while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < deadline:
+def _last_batch(query: StreamingQuery) -> int:
+    progress = query.lastProgress
+    return -1 if progress is None else int(progress["batchId"])
+
+
+def stop_gracefully(query: StreamingQuery, poll_seconds: float = 0.1) -> None:
+    """Stop once the batch in flight completes, however long it takes.
+
+    Later batches are not waited for; one that is interrupted replays on restart.
+    """
+    noted = _last_batch(query)
+    while query.isActive and query.status.get("isTriggerActive") and _last_batch(query) == noted:
         time.sleep(poll_seconds)
     query.stop()
 
 
 def run_bounded(query: StreamingQuery, duration: float | None) -> None:
-    """Wait until the query ends by itself or ``duration`` seconds pass, then stop it gracefully."""
+    """Wait until the query ends by itself or ``duration`` seconds pass, then stop it gracefully.
+
+    A run over the input present at start has to finish, so it gets no duration.
+    """
     if duration is None:
         query.awaitTermination()
     else:
@@ -50,14 +62,19 @@ def write_batch_partition(counts: DataFrame, batch_id: int, history_dir: str) ->
      .partitionBy("batch_id").parquet(history_dir))
 
 
+def read_written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What batches have written to ``folder``; empty when none has. Other read errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     """All batches' rows (empty when no batch has run)."""
-    try:
-        return spark.read.schema(HISTORY_SCHEMA).parquet(history_dir)
-    except Exception as exc:  # a history folder only appears with the first batch
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], HISTORY_SCHEMA)
-        raise
+    return read_written(spark, history_dir, HISTORY_SCHEMA)
 
 
 def merged_history(spark: SparkSession, history_dir: str) -> DataFrame:
