@@ -134,22 +134,26 @@ class Segment:
         return phrase, start, start + phrases.lengths[phrase]
 
     def proximity_matches(self, phrases: Phrases, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(phrase, first word, end) of stretches of at most ``span`` words of one document that hold all its words."""
+        """(phrase, first word, end) of stretches of one document, ``span`` words or less, that hold all its words.
+
+        A stretch begins and ends with one of the words.
+        """
         phrase, _, position = self.candidates(phrases)
         owner = self.owner(position)
         start = (position[:, None] - np.arange(span)).ravel()
         phrase, owner = np.repeat(phrase, span), np.repeat(owner, span)
         kept = start >= self.first[owner]
         phrase, start, owner = phrase[kept], start[kept], owner[kept]
-        end = start.copy()
+        begin, end = start + span, start.copy()
         for column in range(phrases.grid.shape[1]):
             term = phrases.grid[phrase, column]
             at = np.searchsorted(self.keys, np.maximum(term, 0) * (1 << 32) + start)
             following = self.keys[np.minimum(at, max(len(self.keys) - 1, 0))]
             kept = (term < 0) | ((at < len(self.keys)) & (following >> 32 == term))
-            end = np.where(term < 0, end, np.maximum(end, (following & 0xFFFFFFFF) + 1))
-            phrase, start, owner, end = phrase[kept], start[kept], owner[kept], end[kept]
-        kept = (end - start <= span) & (end <= self.first[owner + 1])
+            position = following & 0xFFFFFFFF
+            begin, end = np.where(term < 0, begin, np.minimum(begin, position)), np.where(term < 0, end, np.maximum(end, position + 1))
+            phrase, start, owner, begin, end = phrase[kept], start[kept], owner[kept], begin[kept], end[kept]
+        kept = (begin == start) & (end - start <= span) & (end <= self.first[owner + 1])
         found = np.unique(np.stack([phrase[kept], start[kept], end[kept]]), axis=1)
         return found[0], found[1], found[2]
 

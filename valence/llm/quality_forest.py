@@ -140,9 +140,9 @@ class Judge:
     threshold: float
 
     def excess(self, ratios: np.ndarray) -> np.ndarray:
-        """How far each ratio lies outside its normal range, on a logarithmic scale."""
+        """How far each ratio lies outside its normal range, on a coarse logarithmic scale that ignores small steps."""
         outside = np.maximum(np.maximum(self.low - ratios, ratios - self.high), 0)
-        return np.log1p(outside / np.maximum(self.high - self.low, 1e-3))
+        return np.round(np.log1p(outside / np.maximum(self.high - self.low, 1e-3)), 1)
 
     def anomaly(self, ratios: np.ndarray) -> np.ndarray:
         return self.forest.score(self.excess(ratios)) if len(ratios) else np.zeros(0)
