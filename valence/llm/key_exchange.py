@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 6 << 20
 
 
 def group_count(documents: DataFrame, text_column: str = "text", group_bytes: int = GROUP_BYTES) -> int:

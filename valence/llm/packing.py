@@ -24,10 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from valence.llm.words import SPACE_SEPARATED, scan, text_bytes, text_slices
+from valence.llm.words import SPACE_SEPARATED, release_memory, scan, text_bytes, text_slices
 
-CACHED_WORDS = 700_000
-SLICE_BYTES = 4 << 20
+CACHED_WORDS = 500_000
 PIECES = "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -154,7 +153,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 20
             sequence_base += len(rooms)
             return out
 
-        for part in text_slices(batches, most=SLICE_BYTES):
+        for part in text_slices(batches):
             ids, begins = encode(part.column("text"))
             ids = np.insert(ids, begins[1:], end_id).astype("<u4")
             begins = (begins + np.arange(len(begins))).tolist()
@@ -178,6 +177,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 20
         rest = sum(len(p[2]) for p in waiting)
         if rest:
             yield fill(waiting, [1 << bit for bit in range(capacity.bit_length()) if rest >> bit & 1])
+        del encode, waiting
+        release_memory()
 
     rows = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
     return rows.mapInArrow(pack, f"id {id_type}, {PIECES}").withColumnRenamed("id", id_column)

@@ -7,6 +7,7 @@ slice and works for any text length.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -136,6 +137,14 @@ def per_text(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total[first[1:]] - total[first[:-1]]
 
 
+def release_memory() -> None:
+    """Give the memory of finished slices back to the system; a worker that waits for its next task would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``most`` bytes of text; a longer text is a slice of its own."""
     for batch in batches:
@@ -147,3 +156,4 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: i
             end = max(begin + 1, int(np.searchsorted(ends, done + most, side="right")))
             yield batch.slice(begin, end - begin)
             begin = end
+        release_memory()
