@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valence.llm.words import text_slices
@@ -152,8 +152,7 @@ def frame_paths(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> Dat
 
     counted = pages.mapInArrow(count, "host string, path long, feature long, pages long")
     of_host = counted.repartition("path", "feature").groupBy("path", "feature", "host").agg(F.sum("pages").alias("pages"))
-    everywhere = of_host.groupBy("path", "feature").agg(F.sum("pages").alias("all_pages"))
-    both = of_host.join(everywhere, ["path", "feature"])
+    both = of_host.withColumn("all_pages", F.sum("pages").over(Window.partitionBy("path", "feature")))
     is_path = F.col("feature") == 0
     used = F.when(~is_path, F.col("pages"))
     nodes = both.groupBy("host", "path").agg(
