@@ -53,22 +53,29 @@ def stop_word_list(stop_words: DataFrame, max_words: int = 100_000) -> list[str]
     return sorted(r["word"] for r in rows)
 
 
-def document_frequency(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """corpus, word, df_pos, df_neg over training documents, stop words removed.
+def training_words(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """corpus, label, word: the distinct words of every training document, stop words removed.
 
-    Each document's distinct tokens are exploded and the stop words removed by
-    an anti-join against the (size-checked, replicated) stop-word table; counts
-    come from one partial-then-final aggregate on (corpus, word).
+    The stop words go by an anti-join against their size-checked, replicated table.
     """
     words = (tokens.where(F.col("split") == "train")
              .select("corpus", "label", F.explode(F.array_distinct("tokens")).alias("word")))
     stops = bounded_broadcast(stop_words.select("word").where(F.col("word").isNotNull()).distinct())
-    words = words.join(stops, "word", "left_anti")
-    return words.groupBy("corpus", "word").agg(
+    return words.join(stops, "word", "left_anti").select("corpus", "label", "word")
+
+
+def count_by_class(words: DataFrame, *keys: str) -> DataFrame:
+    """keys, df_pos, df_neg: rows of each class per key, from one partial-then-final aggregate."""
+    return words.groupBy(*keys).agg(
         F.count_if(F.col("label") == 1).alias("df_pos"),
         F.count_if(F.col("label") == 0).alias("df_neg"))
 
 
+def document_frequency(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """corpus, word, df_pos, df_neg over training documents, stop words removed."""
+    return count_by_class(training_words(tokens, stop_words), "corpus", "word")
+
+
 def class_sizes(docs: DataFrame) -> DataFrame:
     """corpus, n_pos, n_neg, min_pos, min_neg over training documents, blank ones included."""
     return (docs.where(F.col("split") == "train")
@@ -85,11 +92,16 @@ def _with_sizes(df_words: DataFrame, sizes: DataFrame) -> DataFrame:
     return df_words.join(F.broadcast(sizes), "corpus")
 
 
-def min_support_words(df_words: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Words with df_pos >= floor(n_pos/100) or df_neg >= floor(n_neg/100)."""
-    return (_with_sizes(df_words, sizes)
+def with_min_support(counts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The rows of ``counts`` with df_pos >= floor(n_pos/100) or df_neg >= floor(n_neg/100)."""
+    return (_with_sizes(counts, sizes)
             .where((F.col("df_pos") >= F.col("min_pos")) | (F.col("df_neg") >= F.col("min_neg")))
-            .select("corpus", "word", "df_pos", "df_neg"))
+            .select(*counts.columns))
+
+
+def min_support_words(df_words: DataFrame, sizes: DataFrame) -> DataFrame:
+    """corpus, word, df_pos, df_neg of the words with minimum support in either class."""
+    return with_min_support(df_words, sizes).select("corpus", "word", "df_pos", "df_neg")
 
 
 def class_ratio_condition() -> F.Column:

@@ -3,7 +3,8 @@
 Each report gives one row per problem found, so a monitoring job can count or
 route them. Repeat detection uses a grouped minimum and a join instead of a
 window over each repeated value, so one value repeated very many times is
-collapsed map-side instead of landing whole in one task.
+collapsed map-side instead of landing whole in one task. Texts and payloads are
+checked where they are read; only flags and digests are shuffled.
 """
 
 from __future__ import annotations
@@ -28,10 +29,6 @@ def status_validation(statuses: DataFrame) -> DataFrame:
     Reasons: null_text, empty_text, no_language, half_location, bad_location,
     null_island, redelivered. A clean post has no rows.
     """
-    per_post = statuses.groupBy("status_id").agg(
-        F.first("text").alias("text"), F.first("lang").alias("lang"),
-        F.first("lon").alias("lon"), F.first("lat").alias("lat"),
-        F.count(F.lit(1)).alias("copies"))
     text, lang, lon, lat = F.col("text"), F.col("lang"), F.col("lon"), F.col("lat")
     checks = [
         (text.isNull(), "null_text"),
@@ -40,10 +37,13 @@ def status_validation(statuses: DataFrame) -> DataFrame:
         (lon.isNull() != lat.isNull(), "half_location"),
         ((lon < -180) | (lon > 180) | (lat < -90) | (lat > 90), "bad_location"),
         ((lon == 0) & (lat == 0), "null_island"),
-        (F.col("copies") > 1, "redelivered"),
     ]
-    reasons = F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(r)) for c, r in checks])
-    return (per_post.select("status_id", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason")))
+    found = F.array_compact(F.array(*[F.when(c, F.lit(r)) for c, r in checks]))
+    # Copies of a post are identical, so any copy's problems are the post's; texts stay in the scan.
+    per_post = statuses.select("status_id", found.alias("found")).groupBy("status_id").agg(
+        F.first("found").alias("found"), F.count(F.lit(1)).alias("copies"))
+    repeated = F.when(F.col("copies") > 1, F.array(F.lit("redelivered"))).otherwise(F.array().cast("array<string>"))
+    return per_post.select("status_id", F.explode(F.concat("found", repeated)).alias("reason"))
 
 
 def message_validation(records: DataFrame) -> DataFrame:
@@ -54,22 +54,23 @@ def message_validation(records: DataFrame) -> DataFrame:
     key and value; null keys compare equal), else ok.
     """
     value = F.col("value")
-    usable = value.isNotNull() & (F.length(value) > 0) & F.coalesce(is_valid_utf8(value), F.lit(False))
-    firsts = (records.where(usable)
-              .groupBy("topic", "partition", "key", "value")
-              .agg(F.min("offset").alias("first_offset_seen")))
-    r = records.alias("r")
-    f = firsts.alias("f")
-    cond = ((F.col("r.topic") == F.col("f.topic")) & (F.col("r.partition") == F.col("f.partition"))
-            & F.col("r.key").eqNullSafe(F.col("f.key")) & (F.col("r.value") == F.col("f.value")))
-    joined = r.join(f, cond, "left").select("r.*", "f.first_offset_seen")
-    issue = _first_reason(
+    unusable = _first_reason(
         (value.isNull(), "null_value"),
         (F.length(value) == 0, "empty_value"),
         (~F.coalesce(is_valid_utf8(value), F.lit(False)), "invalid_utf8"),
-        (F.col("offset") > F.col("first_offset_seen"), "retry"),
-    ).otherwise(F.lit("ok"))
-    return (joined.select("topic", "partition", "offset", issue.alias("issue"))
+    )
+    # A null key leaves its digest out, which no other key does.
+    content = F.concat(F.coalesce(F.sha2("key", 256), F.lit("")), F.sha2("value", 256))
+    checked = records.select("topic", "partition", "offset", unusable.alias("issue"),
+                             F.when(unusable.isNull(), content).alias("content"))
+    usable = checked.where(F.col("issue").isNull()).drop("issue")
+    repeated = (usable.groupBy("topic", "partition", "content")
+                .agg(F.min("offset").alias("first_seen"), F.max("offset").alias("last_seen"))
+                .where(F.col("last_seen") > F.col("first_seen")).drop("last_seen"))
+    judged = usable.join(repeated, ["topic", "partition", "content"], "left").select(
+        "topic", "partition", "offset",
+        F.when(F.col("offset") > F.col("first_seen"), "retry").otherwise("ok").alias("issue"))
+    return (checked.where(F.col("issue").isNotNull()).drop("content").unionByName(judged)
             .groupBy("topic", "partition", "issue")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.min("offset").alias("first_offset"),
@@ -95,9 +96,10 @@ def corpus_issues(lines: DataFrame) -> DataFrame:
         (F.col("blank"), "blank"),
     )
     by_row = keyed.select("doc_id", "path", row_reason.alias("reason")).where(F.col("reason").isNotNull())
-    candidates = keyed.where(F.col("labelled") & ~F.col("blank")).select("doc_id", "path", "corpus", "text")
-    firsts = candidates.groupBy("corpus", "text").agg(F.min("doc_id").alias("first_doc"))
-    repeats = (candidates.join(firsts, ["corpus", "text"])
+    candidates = keyed.where(F.col("labelled") & ~F.col("blank")).select(
+        "doc_id", "path", "corpus", F.sha2("text", 256).alias("digest"))
+    firsts = candidates.groupBy("corpus", "digest").agg(F.min("doc_id").alias("first_doc"))
+    repeats = (candidates.join(firsts, ["corpus", "digest"])
                .where(F.col("doc_id") > F.col("first_doc"))
                .select("doc_id", "path", F.lit("repeat").alias("reason")))
     return by_row.unionByName(repeats)

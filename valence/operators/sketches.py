@@ -10,6 +10,10 @@ is an upper bound, and tokens whose bound is below the threshold are dropped.
 There are at most (tokens per post / threshold) candidates per day, so they are
 replicated to every task, and the second pass counts distinct posts exactly for
 the candidates only.
+
+Supported words are found the same way with less to keep: the first pass counts
+words in a fixed number of hash buckets, whose counts are upper bounds for every
+word in them, and the second counts only the words of buckets with enough support.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valence.functions.text import tweet_tokens, window_start
+from valence.operators import features
 from valence.operators.scoring import distinct_status_hits
 from valence.session import cut_lineage
 from valence.sources.lexicon import bounded_broadcast
@@ -25,6 +30,7 @@ from valence.sources.lexicon import bounded_broadcast
 HOUR = 3600
 DAY = 86400
 CANDIDATES_BROADCAST_MAX = 5_000_000
+WORD_BUCKETS = 1 << 20
 
 
 def distinct_tokens_per_window(posts: DataFrame, seconds: int = HOUR, rsd: float = 0.01) -> DataFrame:
@@ -60,6 +66,20 @@ def heavy_tokens(posts: DataFrame, share: float = 0.01, slack: float = 0.9, seco
             .select("day", "token", "posts"))
 
 
+def supported_document_frequency(words: DataFrame, sizes: DataFrame, buckets: int = WORD_BUCKETS) -> DataFrame:
+    """corpus, word, df_pos, df_neg of the words with minimum support, without a count for every word.
+
+    ``words`` has a corpus, label and word per training document and distinct
+    word. The first pass keeps at most ``buckets`` counts per corpus, however
+    many words there are.
+    """
+    keyed = words.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
+    supported = cut_lineage(features.with_min_support(features.count_by_class(keyed, "corpus", "bucket"), sizes)
+                            .select("corpus", "bucket"))
+    candidates = keyed.join(bounded_broadcast(supported, CANDIDATES_BROADCAST_MAX), ["corpus", "bucket"], "left_semi")
+    return features.min_support_words(features.count_by_class(candidates, "corpus", "word"), sizes)
+
+
 def vocabulary_size(tokens: DataFrame, rsd: float = 0.005) -> DataFrame:
     """corpus, split, documents, tokens (exact), distinct_words (estimate)."""
     docs = tokens.groupBy("corpus", "split").agg(F.count(F.lit(1)).alias("documents"),

@@ -38,13 +38,14 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-class document frequencies of the words that can pass minimum support.
+    """Per-class document frequencies of the words that have minimum support.
 
-    Counts are exact; words that cannot pass the support rule are left out so
-    that only the candidates for feature selection are kept.
+    A first pass over hash buckets finds the candidates, so rare words are never
+    counted one by one. The counts returned are exact.
     """
     fs = corpus_jobs.binary_feature_set(spark, tables_dir)
-    return features.min_support_words(fs.doc_freq, fs.sizes)
+    words = features.training_words(fs.tokens, T.stop_words(spark, tables_dir))
+    return sketches.supported_document_frequency(words, fs.sizes)
 
 
 APPROX_DOCUMENT_FREQUENCY_SQL = corpus_jobs.MIN_SUPPORT_WORDS_SQL
