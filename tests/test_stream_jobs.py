@@ -50,12 +50,42 @@ def test_replayed_batch_overwrites_its_partition(spark, scratch):
     assert rows(runner.merged_history(spark, history)) == once
 
 
-def test_timed_run_holds_whole_batches(spark, batch_counts, scratch):
-    got = rows(S.stream_bounded_run(spark, TABLES, duration=3, run_once=False,
-                                    work=os.path.join(scratch, "timed")))
-    full = {(r[0], r[2]): r[3] for r in batch_counts}
-    for r in got:
-        assert r[3] <= full[(r[0], r[2])]
+def test_timed_run_ends_after_the_batch_in_flight(spark, batch_counts, scratch):
+    """The table is one file, so its one batch is complete however short the run is."""
+    got = rows(S.stream_bounded_run(spark, TABLES, duration=0.5, run_once=False, work=os.path.join(scratch, "timed")))
+    assert got == batch_counts
+
+
+def test_run_over_present_input_ignores_the_duration(spark, batch_counts, scratch):
+    folder = os.path.join(scratch, "many_files")
+    T.messages(spark, TABLES).repartition(12).write.parquet(f"{folder}/messages.parquet")
+    records = T.stream_table(spark, folder, "messages", max_files_per_trigger=1)
+    work = os.path.join(scratch, "many_batches")
+    got = S.run_polarity_counts(spark, records, load_lexicon(T.lexicon_entries(spark, TABLES)), work, duration=0.1, console=False)
+    assert rows(got) == batch_counts
+    assert runner.read_history(spark, f"{work}/history").select("batch_id").distinct().count() == 12
+
+
+def test_batch_that_fails_after_its_write_counts_once(spark, batch_counts, scratch, monkeypatch):
+    work = os.path.join(scratch, "failed_batch")
+    write = runner.write_batch_partition
+
+    def write_then_fail(*args):
+        write(*args)
+        raise OSError("lost after the write")
+
+    monkeypatch.setattr(runner, "write_batch_partition", write_then_fail)
+    with pytest.raises(Exception, match="lost after the write"):
+        S.stream_bounded_run(spark, TABLES, work=work)
+    assert rows(runner.merged_history(spark, f"{work}/history")) == batch_counts
+    monkeypatch.undo()
+    assert rows(S.stream_bounded_run(spark, TABLES, work=work)) == batch_counts
+
+
+@pytest.mark.parametrize("job", [S.stream_running_totals, S.stream_status_polarity_windows, S.stream_message_decode,
+                                 S.stream_message_quarantine, S.stream_status_publish, S.stream_count_history])
+def test_timed_jobs_equal_their_run_once_form(spark, job):
+    assert rows(job(spark, TABLES, run_once=False, duration=0.5)) == rows(job(spark, TABLES))
 
 
 def test_restart_without_new_input_changes_nothing(spark, batch_counts, scratch):

@@ -103,11 +103,13 @@ def stream_polarity_counts(spark: SparkSession, tables_dir: str, topic: str = DE
 
 
 def stream_count_history(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
-                         max_files_per_trigger: int | None = 1, work: str | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = 1, work: str | None = None,
+                         run_once: bool = True, duration: float | None = RUN_SECONDS) -> DataFrame:
     """The per-batch count history, merged by window and polarity."""
     records = T.stream_table(spark, tables_dir, "messages", max_files_per_trigger=max_files_per_trigger)
     return run_polarity_counts(spark, records, _lexicon(spark, tables_dir),
-                               _work(spark, work, "stream_count_history"), topic, console=False)
+                               _work(spark, work, "stream_count_history"), topic,
+                               duration=duration, run_once=run_once, console=False)
 
 
 def stream_bounded_run(spark: SparkSession, tables_dir: str, duration: float = RUN_SECONDS,
@@ -132,7 +134,8 @@ def record_polarity_windows(spark: SparkSession, tables_dir: str, topic: str = D
 # --- running totals -------------------------------------------------------------------
 
 def stream_running_totals(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
-                          work: str | None = None) -> DataFrame:
+                          work: str | None = None,
+                          run_once: bool = True, duration: float | None = RUN_SECONDS) -> DataFrame:
     """Cumulative positive and negative counts since the stream started (complete mode)."""
     work = _work(spark, work, "stream_running_totals")
     lexicon = _lexicon(spark, tables_dir)
@@ -148,8 +151,8 @@ def stream_running_totals(spark: SparkSession, tables_dir: str, topic: str = DEF
 
     query = (totals.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    runner.run_bounded(query, None)
+             .trigger(**runner.trigger_options(run_once, TRIGGER_SECONDS)).start())
+    runner.run_bounded(query, None if run_once else duration)
     polarities = spark.range(1).select(F.explode(F.array(*[F.lit(p) for p in POLARITIES])).alias("polarity"))
     history = runner.read_written(spark, emitted, "polarity string, n bigint, batch_id bigint")
     last = history.agg(F.max("batch_id").alias("b")).first()["b"]
@@ -161,7 +164,8 @@ def stream_running_totals(spark: SparkSession, tables_dir: str, topic: str = DEF
 # --- posts read as a stream ----------------------------------------------------------------
 
 def stream_status_polarity_windows(spark: SparkSession, tables_dir: str, lateness: str = "7 days",
-                                   work: str | None = None) -> DataFrame:
+                                   work: str | None = None,
+                                   run_once: bool = True, duration: float | None = RUN_SECONDS) -> DataFrame:
     """English posts read as a stream, counted per 10-second window of creation time.
 
     Repeated deliveries are dropped with ``dropDuplicatesWithinWatermark``, whose
@@ -184,15 +188,16 @@ def stream_status_polarity_windows(spark: SparkSession, tables_dir: str, latenes
 
     query = (posts.writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    runner.run_bounded(query, None)
+             .trigger(**runner.trigger_options(run_once, TRIGGER_SECONDS)).start())
+    runner.run_bounded(query, None if run_once else duration)
     lexicon.unpersist()
     return runner.merged_history(spark, history)
 
 
 def stream_watermark_windows(spark: SparkSession, tables_dir: str, lateness: str = "1 minute",
                              topic: str = DEFAULT_TOPIC, work: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             run_once: bool = True, duration: float | None = RUN_SECONDS) -> DataFrame:
     """10-second counts that close a window once the watermark passes its end.
 
     Records arriving more than ``lateness`` behind the newest record time are
@@ -216,14 +221,14 @@ def stream_watermark_windows(spark: SparkSession, tables_dir: str, lateness: str
     out = f"{work}/windows"
     query = (counts.writeStream.outputMode("append").format("parquet")
              .option("path", out).option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    runner.run_bounded(query, None)
-    return spark.read.schema("window_start timestamp, window_end timestamp, polarity string, n bigint") \
-        .parquet(out)
+             .trigger(**runner.trigger_options(run_once, TRIGGER_SECONDS)).start())
+    runner.run_bounded(query, None if run_once else duration)
+    return runner.read_written(spark, out, "window_start timestamp, window_end timestamp, polarity string, n bigint")
 
 
 def stream_message_decode(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
-                          work: str | None = None, kafka_servers: str | None = None) -> DataFrame:
+                          work: str | None = None, kafka_servers: str | None = None,
+                          run_once: bool = True, duration: float | None = RUN_SECONDS) -> DataFrame:
     """Land each record's decoded text in a table (exactly once, via the file sink log).
 
     Records come from the ``messages`` table files, or from the Kafka topic when
@@ -236,13 +241,15 @@ def stream_message_decode(spark: SparkSession, tables_dir: str, topic: str = DEF
     decoded = decode_messages(records, topic)
     out = f"{work}/decoded"
     query = (decoded.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    runner.run_bounded(query, None)
-    return spark.read.schema("partition int, offset bigint, timestamp timestamp, text string").parquet(out)
+             .option("checkpointLocation", f"{work}/checkpoint")
+             .trigger(**runner.trigger_options(run_once, TRIGGER_SECONDS)).start())
+    runner.run_bounded(query, None if run_once else duration)
+    return runner.read_written(spark, out, "partition int, offset bigint, timestamp timestamp, text string")
 
 
 def stream_message_quarantine(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
-                              work: str | None = None) -> DataFrame:
+                              work: str | None = None,
+                              run_once: bool = True, duration: float | None = RUN_SECONDS) -> DataFrame:
     """Set aside records of the topic whose payload is null or not valid UTF-8."""
     work = _work(spark, work, "stream_message_quarantine")
     records = T.stream_table(spark, tables_dir, "messages").where(F.col("topic") == topic)
@@ -252,16 +259,17 @@ def stream_message_quarantine(spark: SparkSession, tables_dir: str, topic: str =
            .where(F.col("issue").isNotNull()))
     out = f"{work}/quarantine"
     query = (bad.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    runner.run_bounded(query, None)
-    return spark.read.schema("partition int, offset bigint, timestamp timestamp, value binary, issue string") \
-        .parquet(out)
+             .option("checkpointLocation", f"{work}/checkpoint")
+             .trigger(**runner.trigger_options(run_once, TRIGGER_SECONDS)).start())
+    runner.run_bounded(query, None if run_once else duration)
+    return runner.read_written(spark, out, "partition int, offset bigint, timestamp timestamp, value binary, issue string")
 
 
 def stream_status_publish(spark: SparkSession, tables_dir: str, languages=("en",),
                           box=filters.WHOLE_GLOBE, track: list[str] | None = None,
                           topic: str = DEFAULT_TOPIC, work: str | None = None,
-                          kafka_servers: str | None = None) -> DataFrame:
+                          kafka_servers: str | None = None,
+                          run_once: bool = True, duration: float | None = RUN_SECONDS) -> DataFrame:
     """Filter arriving posts and publish each kept row's text as a record, as it arrives.
 
     Offline the records land in a Parquet folder of the broker schema (files of
@@ -274,19 +282,20 @@ def stream_status_publish(spark: SparkSession, tables_dir: str, languages=("en",
     records = kept.select("status_id", F.lit(None).cast("binary").alias("key"),
                           encode_utf8("text").alias("value"), F.lit(topic).alias("topic"))
     out = f"{work}/records"
-    writer = records.writeStream.option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
+    writer = (records.writeStream.option("checkpointLocation", f"{work}/checkpoint")
+              .trigger(**runner.trigger_options(run_once, TRIGGER_SECONDS)))
     if kafka_servers:
         writer = (writer.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
                   .option("kafka.linger.ms", "10000"))
     else:
         writer = writer.format("parquet").option("path", out).option("maxRecordsPerFile", 1000)
     query = writer.start()
-    runner.run_bounded(query, None)
+    runner.run_bounded(query, None if run_once else duration)
     if kafka_servers:
         passing = filters.publish_filter(T.statuses(spark, tables_dir), list(languages), box, track)
         return passing.select("status_id", F.lit(None).cast("binary").alias("key"), encode_utf8("text").alias("value"),
                               F.lit(topic).alias("topic"))
-    return spark.read.schema("status_id bigint, key binary, value binary, topic string").parquet(out)
+    return runner.read_written(spark, out, "status_id bigint, key binary, value binary, topic string")
 
 
 # --- SQL statements of the record counts -------------------------------------------------
