@@ -152,3 +152,20 @@ def test_compare_models_unions_the_methods(spark):
     both = V.compare_models(spark, TABLES).collect()
     assert {(r["method"], r["model"]) for r in both} == {
         (0, "bernoulli_nb"), (0, "logistic_regression"), (1, "gaussian_nb"), (1, "logistic_regression")}
+
+
+def test_every_document_of_odd_corpora_is_embedded(spark, scratch):
+    # Made-up corpora: one ordinary, one blank, one of single words, one without training and one without test lines.
+    folder = os.path.join(scratch, "odd_corpora")
+    files = {"full/train-pos": "fine good day", "full/train-neg": "poor bad night", "full/test-pos": "good day", "full/test-neg": "bad night",
+             "blank/train-pos": " ", "blank/train-neg": "", "blank/test-pos": " ", "tiny/train-pos": "word", "tiny/test-neg": "word",
+             "untrained/test-pos": "only test lines", "untested/train-pos": "only training lines", "untested/train-neg": "more training lines"}
+    _write(spark, folder, "reviews", [(i, f"{name}.txt", text) for i, (name, text) in enumerate(files.items())],
+           "doc_id bigint, path string, text string")
+    for train_only in (False, True):
+        found = V.document_embeddings(spark, folder, train_only=train_only).collect()
+        assert sorted(r["doc_id"] for r in found) == list(range(len(files)))
+        assert all(len(r["embedding"]) == 100 and np.all(np.isfinite(r["embedding"])) for r in found)
+        assert all(not any(r["embedding"]) for r in found if r["corpus"] == "blank")
+    evaluated = V.train_evaluate_embedding(spark, folder).collect()
+    assert {r["corpus"] for r in evaluated} == {"full", "blank", "tiny"}
