@@ -1,7 +1,9 @@
 """Exact Jaccard links between word n-gram sets, found with a grouped prefix join.
 
 1. Documents with equal sets form one class; its smallest id stands for it.
-2. A class can only have a link if most of its shingles occur elsewhere. That
+2. A set can only link to another if one more shingle would leave it similar
+   enough, which rules out very small sets.
+   A class can only have a link if most of its shingles occur elsewhere. That
    is tested on the shingles whose hash falls in the lowest part of the range,
    which is the same part for every document, so no link is lost.
 3. The remaining sets are ordered from rare to common shingles. Two sets that
@@ -217,7 +219,7 @@ def jaccard_components(documents: DataFrame, length: int = 3, percent: int = 90,
     classes = summary.where("n > 0").groupBy("set_key", "n").agg(
         F.min("id").alias("head"), F.min(F.struct("text_key", "n_tested")).alias("text"))
     open_sets = cut_lineage(
-        classes.select("set_key", "n", "head", "text.*").where(f"{tolerated} > 0 and head is not null")
+        classes.select("set_key", "n", "head", "text.*").where(f"100 * n >= {percent} * (n + 1) and head is not null")
         .join(count_shared(rows, length, tested_share(percent)), "text_key", "left")
         .where(f"n_tested - coalesce(shared, 0) <= {tolerated}").select(F.col("head").alias("id")).distinct())
     texts = rows.join(bounded_broadcast(open_sets, BROADCAST_IDS), "id", "left_semi")
