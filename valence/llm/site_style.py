@@ -6,7 +6,8 @@ entropy of what it holds: phrases (content) and the row of elements that it
 stands in (presentation). Something on a few pages tells them apart; something
 on most pages is part of the site's frame. Branches of low importance are
 removed from every page. The same measure over all hosts is averaged in, which
-settles hosts with few pages.
+settles hosts with few pages. Pages of a host with the same text count as one,
+or a repeated article would look like a part of the frame.
 
 Elements that can never hold an article, such as menus and forms by their tag,
 class or id, are removed as well.
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valence.llm.words import text_slices
+from valence.session import cut_lineage
 from valence.sources.lexicon import bounded_broadcast
 
 MIN_IMPORTANCE = 0.45
@@ -37,6 +39,9 @@ TAG = re.compile(
 NAMES = re.compile(r"(?:^|\s)(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 PHRASE_END = re.compile(r"[.!?:;|·•–—]+\s+")
 
+# What a page's text does not include, to tell which pages are copies.
+NOT_TEXT = r"(?is)<!--.*?-->|<(script|style|template|noscript|svg)\b.*?</\1[^>]*>|<[^>]*>|\s+"
+
 # Elements that hold code, settings or input fields instead of text.
 UNREAD = {"script", "style", "template", "noscript", "textarea", "title", "select", "svg", "iframe", "object", "canvas"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -139,19 +144,25 @@ def frame_paths(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> Dat
 
     ``pages`` has the columns host and html. Pages are counted per batch before
     anything is shuffled, so a host or a phrase on very many pages is no burden.
+    Each of n pages with the same text counts as 1/n.
     """
+    pages = pages.withColumn("content", F.xxhash64(F.regexp_replace("html", NOT_TEXT, "")))
+    copies = pages.groupBy("host", "content").agg(F.count("*").alias("copies")).where("copies > 1")
+    pages = pages.join(bounded_broadcast(cut_lineage(copies)), ["host", "content"], "left").select("host", "html", "copies")
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "html", 16 << 20):
             counted: Counter = Counter()
-            for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
-                counted.update((host, *feature) for feature in _features(Page(html or "")))
+            for host, html, copies in zip(*(part.column(name).to_pylist() for name in ("host", "html", "copies"))):
+                counted.update(dict.fromkeys(((host, *feature) for feature in _features(Page(html or ""))), 1 / (copies or 1)))
             hosts, paths, features = zip(*counted) if counted else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hosts, pa.string()), pa.array(paths, pa.int64()), pa.array(features, pa.int64()),
-                 pa.array(counted.values(), pa.int64())], ["host", "path", "feature", "pages"])
+                 pa.array(counted.values(), pa.float64())], ["host", "path", "feature", "pages"])
 
-    counted = pages.mapInArrow(count, "host string, path long, feature long, pages long")
-    of_host = counted.repartition("path", "feature").groupBy("path", "feature", "host").agg(F.sum("pages").alias("pages"))
+    counted = pages.mapInArrow(count, "host string, path long, feature long, pages double")
+    of_host = counted.repartition("path", "feature").groupBy("path", "feature", "host").agg(
+        F.greatest(F.round(F.sum("pages")), F.lit(1.0)).alias("pages"))
     both = of_host.withColumn("all_pages", F.sum("pages").over(Window.partitionBy("path", "feature")))
     is_path = F.col("feature") == 0
     used = F.when(~is_path, F.col("pages"))
@@ -174,7 +185,7 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     """
     host = F.coalesce(F.lower(F.regexp_extract(pages[url_column], r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select(pages[id_column].alias("id"), pages[url_column].alias("url"), pages[html_column].alias("html"), host.alias("host"))
-    frames = bounded_broadcast(frame_paths(rows.select("host", "html"), min_importance), BROADCAST_HOSTS)
+    frames = bounded_broadcast(cut_lineage(frame_paths(rows.select("host", "html"), min_importance)), BROADCAST_HOSTS)
     id_type = pages.schema[id_column].dataType.simpleString()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
