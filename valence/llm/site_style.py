@@ -9,8 +9,10 @@ removed from every page. The same measure over all hosts is averaged in, which
 settles hosts with few pages. Pages of a host with the same text count as one,
 or a repeated article would look like a part of the frame.
 
-Elements that can never hold an article, such as menus and forms by their tag,
-class or id, are removed as well.
+Elements that can never hold an article, such as menus by their tag, are removed
+as well. So are forms and elements with a class or id such as sidebar, unless they
+are or hold the body, main or article element of a page: these are wrappers, and
+only the style tree decides on them.
 """
 
 from __future__ import annotations
@@ -50,29 +52,34 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 # An open element of the first kind ends where one of the second kind begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
             "option": {"option"}}
-FRAME_TAGS = {"head", "nav", "footer", "aside", "form", "button", "menu", "dialog"}
+FRAME_TAGS = {"head", "nav", "footer", "aside", "button", "menu", "dialog"}
+CONTENT_TAGS = {"html", "body", "main", "article"}
 FRAME_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|modal|nav\w*|newsletter|notices?|"
     r"popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
 
 class Element(NamedTuple):
-    """An open element. ``row`` and ``inner`` number the rows of elements that it stands in and that it holds."""
+    """An open element. ``row`` and ``inner`` number the rows of elements that it stands in and that it holds.
+
+    ``frame`` numbers the nearest frame element that it is or stands in, 0 for none.
+    """
 
     name: str
     path: str
     row: int
     inner: int
-    framed: bool
+    frame: int
 
 
 class Page:
     """The text blocks of a page in order: path, row of elements around it, text, and whether it is in a frame element."""
 
     def __init__(self, html: str):
-        self.blocks: list[tuple[str, int, str, bool]] = []
+        self._blocks: list[tuple[str, int, str, int]] = []
+        self._frames = [(False, False, 0)]  # whether it is one, whether by name only, and the frame around it
         self.rows: list[list[str]] = [[]]
-        self._open = [Element("", "", 0, 0, False)]
+        self._open = [Element("", "", 0, 0, 0)]
         self._text: list[str] = []
         at = 0
         while found := TAG.search(html, at):
@@ -88,13 +95,17 @@ class Page:
                 self._begin(name, found["attributes"])
         self._text.append(html[at:])
         self._end_block()
+        framed: list[bool] = []
+        for is_frame, _, around in self._frames:
+            framed.append(is_frame or bool(framed) and framed[around])
+        self.blocks = [(path, row, text, framed[frame]) for path, row, text, frame in self._blocks]
 
     def _end_block(self) -> None:
         text = " ".join(unescape("".join(self._text)).split())
         self._text = []
         if text:
             around = self._open[-1]
-            self.blocks.append((around.path, around.row, text, around.framed))
+            self._blocks.append((around.path, around.row, text, around.frame))
 
     def _begin(self, name: str, attributes: str) -> None:
         if name == "br":
@@ -111,11 +122,24 @@ class Page:
         labels = " ".join(sorted("".join(m) for m in NAMES.findall(attributes))) if attributes else ""
         self.rows[around.inner].append(f"{name}.{labels}")
         if name not in VOID:
-            framed = (around.framed or name in FRAME_TAGS or name == "header" and "/article" not in around.path
-                      or bool(labels and FRAME_NAMES.search(labels)))
-            self._open.append(Element(name, f"{around.path}/{name}.{labels}", around.inner, len(self.rows), framed))
+            frame = around.frame
+            if name in CONTENT_TAGS:
+                self._unframe_wrappers(frame)
+            else:
+                by_tag = name in FRAME_TAGS or name == "header" and "/article" not in around.path
+                if by_tag or name == "form" or labels and FRAME_NAMES.search(labels):
+                    self._frames.append((True, not by_tag, frame))
+                    frame = len(self._frames) - 1
+            self._open.append(Element(name, f"{around.path}/{name}.{labels}", around.inner, len(self.rows), frame))
             self.rows.append([])
 
+    def _unframe_wrappers(self, frame: int) -> None:
+        """Elements around a page's content are no frame because of their name."""
+        while frame:
+            is_frame, by_name, around = self._frames[frame]
+            self._frames[frame] = (is_frame and not by_name, by_name, around)
+            frame = around
+
     def _close(self, name: str) -> None:
         found = next((i for i in range(len(self._open) - 1, 0, -1) if self._open[i].name == name), None)
         if found is not None:
