@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valence.llm import chat_format, frequency_bloom, jaccard_groups, packing, phrase_index, quality_forest, repeated_windows, site_style, token_counts, toxicity_pu
+from valence.llm import (block_names, chat_format, frequency_bloom, jaccard_groups, packing, phrase_index, quality_forest, repeated_windows,
+                         site_style, token_counts, token_links, toxicity_pu)
 from valence.session import work_dir
 from valence.sources.tables import read_table
 
@@ -98,3 +99,13 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scores = frequency_bloom.score_texts(_documents(spark, tables_dir), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of each group of equal texts, the case of A-Z aside."""
+    return block_names.find_copies(_documents(spark, tables_dir))
+
+
+def linked_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    return token_links.link_tokens(_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
