@@ -150,3 +150,15 @@ def binary_features(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
     present = tokens.select("doc_id", "corpus", F.explode(F.array_distinct("tokens")).alias("word"))
     words = bounded_broadcast(vocab.select("corpus", "word", "index"), VOCABULARY_BROADCAST_MAX)
     return present.join(words, ["corpus", "word"]).select("doc_id", "corpus", "index", "word")
+
+
+def word_numbers(tokens: DataFrame, numbers: DataFrame, keep: list[str]) -> DataFrame:
+    """doc_id, corpus, keep..., words: the numbers of the feature words in each document, none for some.
+
+    ``numbers`` has corpus, word and number.
+    """
+    found = (tokens.select("doc_id", "corpus", F.explode(F.array_distinct("tokens")).alias("word"))
+             .join(bounded_broadcast(numbers, VOCABULARY_BROADCAST_MAX), ["corpus", "word"])
+             .groupBy("doc_id").agg(F.collect_list("number").alias("words")))
+    return (tokens.select("doc_id", "corpus", *keep).join(found, "doc_id", "left")
+            .withColumn("words", F.coalesce("words", F.array().cast("array<int>"))))

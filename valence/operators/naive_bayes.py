@@ -46,7 +46,8 @@ def bernoulli_model(vocab: DataFrame, sizes: DataFrame) -> DataFrame:
                     (n_pos / (n_pos + n_neg)).alias("prior_pos")))
 
 
-def _terms(model: DataFrame):
+def bernoulli_terms(model: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(corpus, base) and (corpus, word, delta): log odds are the base plus the deltas of the words present."""
     tp, tn = F.col("theta_pos"), F.col("theta_neg")
     absent_term = _log_ratio(1 - tp, 1 - tn)
     prior = F.col("prior_pos")
@@ -73,7 +74,7 @@ def bernoulli_log_odds(model: DataFrame, docs: DataFrame, present: DataFrame,
     ``present`` holds (doc_id, corpus, word) for every feature word a document
     contains (the sparse binary vector).
     """
-    base, weights = _terms(model)
+    base, weights = bernoulli_terms(model)
     scored = (docs.select("doc_id", "corpus", *keep)
               .join(F.broadcast(base), "corpus")          # one row per corpus
               .join(_present_sums(present, weights), "doc_id", "left")
@@ -89,7 +90,7 @@ def bernoulli_log_odds_one_model(model: DataFrame, docs: DataFrame, present: Dat
     The model's constant term is a single number, so it is added as a literal
     instead of being joined to every document.
     """
-    base, weights = _terms(model)
+    base, weights = bernoulli_terms(model)
     rows = base.collect()
     if len(rows) != 1:
         raise ValueError(f"expected the model of one corpus, got {len(rows)}")

@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valence.functions.text import LOWER_ASCII, UPPER_ASCII, corpus_tokens
 from valence.operators import evaluation, features, naive_bayes, quality
-from valence.operators.logistic import fit_penalised_logistic
+from valence.operators.logistic_grid import Fit, fit_together, warn_of
 from valence.operators.ordering import bucketed_row_number, hash_bucket, uniform_hash, with_quantile_bucket
-from valence.session import cut_lineage, map_concurrently, work_dir
+from valence.session import cut_lineage, work_dir
 from valence.sources import tables as T
 from valence.sources.corpus import load_corpus, read_written_corpus, write_corpus
 
@@ -207,10 +207,13 @@ def binary_feature_set(spark: SparkSession, tables_dir: str, corpus: str | None
     docs = corpus_docs(spark, tables_dir)
     if corpus is not None:
         docs = docs.where(F.col("corpus") == corpus)
+    return feature_set(docs, T.stop_words(spark, tables_dir))
+
+
+def feature_set(docs: DataFrame, stop_words: DataFrame) -> BinaryFeatureSet:
+    """Method-0 pieces of ``docs`` (doc_id, corpus, split, label, text)."""
     tokens = features.tokenize_corpus(docs)
-    sizes = features.class_sizes(docs)
-    doc_freq = features.document_frequency(tokens, T.stop_words(spark, tables_dir))
-    return BinaryFeatureSet(docs, tokens, sizes, doc_freq)
+    return BinaryFeatureSet(docs, tokens, features.class_sizes(docs), features.document_frequency(tokens, stop_words))
 
 
 def class_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,25 +343,22 @@ FROM sizes s LEFT JOIN c USING (corpus)
 def logistic_coefficients(spark: SparkSession, fs: BinaryFeatureSet, c: float = 1.0) -> DataFrame:
     """corpus, word, index, coefficient per feature word, plus the intercept (word null, index -1).
 
-    One distributed fit per corpus, the corpora fitted side by side. The
-    vocabulary of a corpus is collected to
-    configure the vectoriser; it is the model's own size, bounded by the
-    support rule.
+    All corpora are fitted in shared passes over the sparse training vectors; a
+    fit that does not converge is logged. The driver holds the vocabulary and
+    the weights, which the support rule bounds.
     """
     features.check_vocabulary(fs.vocab, fs.sizes)
-    corpora = sorted(r["corpus"] for r in fs.sizes.select("corpus").collect())
-
-    def fit(corpus):
-        vocab = [r["word"] for r in fs.vocab.where(F.col("corpus") == corpus)
-                 .orderBy("index").select("word").collect()]
-        vectoriser = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="x", binary=True)
-        train = vectoriser.transform(fs.tokens.where((F.col("corpus") == corpus) & (F.col("split") == "train")))
-        weights, intercept = fit_penalised_logistic(train, "x", "label", "doc_id", len(vocab), c=c)
-        return ([(corpus, w, i, float(weights[i])) for i, w in enumerate(vocab)]
-                + [(corpus, None, -1, intercept)])
-
-    rows = [row for part in map_concurrently(fit, corpora) for row in part]
-    return spark.createDataFrame(rows, "corpus string, word string, index int, coefficient double")
+    words: dict[str, list[str]] = {r["corpus"]: [] for r in fs.sizes.select("corpus").collect()}
+    for r in fs.vocab.orderBy("corpus", "index").select("corpus", "word").collect():
+        words[r["corpus"]].append(r["word"])
+    train = fs.tokens.where(F.col("split") == "train").withColumn("fold", F.lit(0).cast("long"))
+    rows = features.word_numbers(train, fs.vocab.select("corpus", "word", F.col("index").alias("number")), ["fold", "label"]).persist()
+    fits = [Fit(corpus, c, np.ones(len(found), bool)) for corpus, found in sorted(words.items())]
+    warn_of(fit_together(rows, fits))
+    rows.unpersist()
+    weights = [(fit.corpus, word, i, float(w)) for fit in fits for i, (word, w) in enumerate(zip(words[fit.corpus], fit.weights))]
+    return spark.createDataFrame([*weights, *((fit.corpus, None, -1, float(fit.weights[-1])) for fit in fits)],
+                                 "corpus string, word string, index int, coefficient double")
 
 
 def logistic_regression_binary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,6 +47,12 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_labelled_path("path")).select("doc_id", "path", "text")
 
 
+def unlabelled_lines(lines: DataFrame) -> DataFrame:
+    """doc_id, corpus, text of the lines that belong to a corpus without a label (``<corpus>/unsup.txt``)."""
+    corpus = F.regexp_extract("path", r"^([^/]+)/unsup\.txt\z", 1)
+    return lines.select("doc_id", corpus.alias("corpus"), "text").where("corpus <> ''")
+
+
 def write_corpus(lines: DataFrame, corpus_dir: str, quarantine_dir: str) -> None:
     """Write the corpus partitioned by corpus, split and label, and the rest aside.
 
@@ -67,10 +73,11 @@ def read_corpus_files(spark: SparkSession, root: str) -> DataFrame:
     """Corpus lines straight from text files under ``root`` (``<corpus>/<file>.txt``).
 
     Lines split on '\\n' only. ``doc_id`` is unique per line but not a line
-    number; write the result out before joining on it.
+    number; write the result out before joining on it. A file may also be a
+    folder of part files, as Spark writes them.
     """
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
            .text(f"{root.rstrip('/')}/*/*.txt")
            .select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("file_path")))
-    rel = F.regexp_extract("file_path", r"([^/]+/[^/]+)\z", 1)
+    rel = F.regexp_extract("file_path", r"([^/]+/[^/]+\.txt)(/part-[^/]+)?\z", 1)
     return raw.select(F.monotonically_increasing_id().alias("doc_id"), rel.alias("path"), "text")

@@ -71,7 +71,7 @@ def embeddings(spark, tables_dir):
     return read_table(spark, tables_dir, "embeddings")
 
 
-def _find(spark: SparkSession, path: str) -> list:
+def find_paths(spark: SparkSession, path: str) -> list:
     """Hadoop's status of everything that ``path``, which may be a glob, matches on its own file system."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -92,8 +92,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None =
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     table = table_path(folder, name)
-    found = _find(spark, table if glob is None else folder)
-    if not found and not (glob is None and _find(spark, f"{folder.rstrip('/')}/{name}*.parquet")):
+    found = find_paths(spark, table if glob is None else folder)
+    if not found and not (glob is None and find_paths(spark, f"{folder.rstrip('/')}/{name}*.parquet")):
         raise FileNotFoundError(f"no table {name} in {folder}")
     if glob is None and found and found[0].isDirectory():
         return reader.option("pathGlobFilter", "*.parquet").parquet(table)

@@ -10,12 +10,16 @@ batch reads exactly the same records.
 from __future__ import annotations
 
 import time
+import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from valence.sources.tables import find_paths
+
 HISTORY_SCHEMA = "window_start timestamp, window_end timestamp, polarity string, n bigint, batch_id bigint"
 
 
@@ -51,6 +55,27 @@ def run_bounded(query: StreamingQuery, duration: float | None) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+def request_stop(spark: SparkSession, work: str) -> None:
+    """Ask the stream that runs with the work folder ``work`` to stop; works from any session that reaches the folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{work}/stop-requests/{uuid.uuid4().hex}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path).close()
+
+
+def run_until_stopped(spark: SparkSession, start: Callable[[], StreamingQuery], work: str, poll_seconds: float = 1.0) -> None:
+    """Start a query and keep it running until :func:`request_stop` is called, then finish its batch in flight.
+
+    Requests made before the start belong to earlier runs and are ignored.
+    """
+    def requests() -> int:
+        return len(find_paths(spark, f"{work}/stop-requests/*"))
+
+    earlier = requests()
+    query = start()
+    while not query.awaitTermination(poll_seconds) and requests() == earlier:
+        pass
+    run_bounded(query, 0.001)
+
+
 def trigger_options(run_once: bool, interval_seconds: float) -> dict:
     return {"availableNow": True} if run_once else {"processingTime": f"{interval_seconds} seconds"}
 
