@@ -28,7 +28,7 @@ from valence.llm.token_counts import load_processor, words_are_independent
 from valence.llm.words import byte_table, per_text, release_memory, text_bytes, text_slices
 from valence.sources.lexicon import bounded_broadcast
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 #: Runs are handed to the byte-level tokenizer in texts of about this size.
 JOINED_BYTES = 1 << 16
 #: Pair counts that a task keeps before it hands them on.
@@ -251,6 +251,7 @@ def link_tokens(documents: DataFrame, byte_level_path: str, pieces_path: str, id
             done = found.append_column("row", part.column("row")).append_column("id", part.column("id")).select(fields).combine_chunks()
             kinds = {field.name: field.type for field in done.schema}
             yield from done.to_batches()
+            release_memory()
             held.append(links.group_by("pair", use_threads=False).aggregate([([], "count_all")]).rename_columns(["pair", "documents"]))
             if sum(map(len, held)) > PAIRS_KEPT:
                 held = [_merged(held)]
