@@ -20,6 +20,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ from valence.sources.lexicon import bounded_broadcast
 
 SEVERAL = 0
 BROADCAST_IDS = 4_000_000
+#: Texts whose counts a task keeps before it hands them on.
+COUNTS_HELD = 1_000_000
 
 
 def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,24 +118,45 @@ def count_shared(documents: DataFrame, length: int, share: float) -> DataFrame:
             yield _blocks(rows)
             yield _blocks([(-1 - int(hashes[0] % np.uint64(ranges)), keys.tobytes(), counts.astype(np.uint64).tobytes())] if len(keys) else [])
 
-    def meet(table: pa.Table) -> pa.Table:
-        owners = np.frombuffer(b"".join(table.column("owners").to_pylist()), np.uint64)
-        values = b"".join(table.column("values").to_pylist())
-        if table.column("part")[0].as_py() < 0:
-            values = np.frombuffer(values, np.uint64)
-        else:
-            hashes, owners, first = sorted_runs(np.frombuffer(values, np.uint32), owners)
-            begins = np.flatnonzero(first)
-            sizes = np.diff(np.append(begins, len(hashes)))
-            shared = np.repeat((sizes > 1) | (owners[begins] == SEVERAL), sizes) & (owners != SEVERAL)
-            owners, values = np.unique(owners[shared], return_counts=True)
-        return pa.table({"text_key": owners.view(np.int64), "shared": values.astype(np.int64)})
+    def meet(part: int, owners: bytes, values: bytes) -> tuple[np.ndarray, np.ndarray]:
+        owners = np.frombuffer(owners, np.uint64)
+        if part < 0:
+            return owners, np.frombuffer(values, np.int64)
+        hashes, owners, first = sorted_runs(np.frombuffer(values, np.uint32), owners)
+        begins = np.flatnonzero(first)
+        sizes = np.diff(np.append(begins, len(hashes)))
+        shared = np.repeat((sizes > 1) | (owners[begins] == SEVERAL), sizes) & (owners != SEVERAL)
+        return np.unique(owners[shared], return_counts=True)
+
+    def meet_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ranges of a task one after the other, their counts added up per text before any leaves the task."""
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for part, same in groupby(rows, key=lambda row: row[0]):
+            _, owners, values = zip(*same)
+            held.append(meet(part, b"".join(owners), b"".join(values)))
+            if sum(len(keys) for keys, _ in held) > COUNTS_HELD:
+                held = [_added_up(held)]
+                if len(held[0][0]) > COUNTS_HELD // 2:
+                    yield _counts(*held.pop())
+        if held:
+            yield _counts(*_added_up(held))
 
     blocks = documents.mapInArrow(local, "part int, owners binary, values binary")
-    counted = blocks.groupBy("part").applyInArrow(meet, "text_key long, shared long")
+    counted = blocks.repartition("part").sortWithinPartitions("part").mapInArrow(meet_all, "text_key long, shared long")
     return counted.groupBy("text_key").agg(F.sum("shared").alias("shared"))
 
 
+def _added_up(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, with the sum of its counts."""
+    keys, at = np.unique(np.concatenate([keys for keys, _ in counts]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([n for _, n in counts]), len(keys)).astype(np.int64)
+
+
+def _counts(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["text_key", "shared"])
+
+
 def _blocks(rows: list[tuple]) -> pa.RecordBatch:
     columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int32(), pa.binary(), pa.binary()))]
     return pa.RecordBatch.from_arrays(columns, ["part", "owners", "values"])
