@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from valence.plans import corpus_jobs, model_jobs, sketch_jobs, status_jobs, stream_jobs, tuning_jobs, vector_jobs
+from valence.plans import corpus_jobs, model_jobs, sketch_jobs, status_jobs, stream_jobs, tone_jobs, tuning_jobs, vector_jobs
 
-_MODULES = (status_jobs, corpus_jobs, vector_jobs, sketch_jobs, stream_jobs, model_jobs, tuning_jobs)
+_MODULES = (status_jobs, corpus_jobs, vector_jobs, sketch_jobs, stream_jobs, model_jobs, tuning_jobs, tone_jobs)
 
 
 def available_jobs() -> dict:
