@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,17 @@ from valence.llm.key_exchange import by_group, group_count, range_of, sorted_run
 from valence.llm.words import SPACE_SEPARATED, covered, mix, per_text, scan, text_bytes, text_slices, windows
 
 BLOCK = "part int, documents binary, hashes binary"
+PRIME, FACTOR = 2**31 - 1, 950_706_376
+
+
+def group_of(ids: np.ndarray, groups: int) -> np.ndarray:
+    """The group of a document. Ids in even steps spread over all groups."""
+    return ids % PRIME * FACTOR % PRIME % groups
+
+
+def group_column(column: str, groups: int) -> Column:
+    """:func:`group_of` as a column expression."""
+    return F.expr(f"int(pmod({column}, {PRIME}L) * {FACTOR}L % {PRIME}L % {groups})")
 
 
 def _blocks(parts: Iterator[tuple]) -> pa.RecordBatch:
@@ -35,7 +46,7 @@ def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find_repeats(documents: DataFrame, length: int, groups: int) -> DataFrame:
-    """Blocks of (document, hash) pairs of repeated windows; ``part`` is the document id modulo ``groups``.
+    """Blocks of (document, hash) pairs of repeated windows; ``part`` is the document's group.
 
     ``documents`` has the columns id and text. Repeats among the documents that
     a task reads together are settled there; only the first holder of each
@@ -52,7 +63,7 @@ def find_repeats(documents: DataFrame, length: int, groups: int) -> DataFrame:
             in_order = np.flatnonzero(first)[np.argsort(owners[first], kind="stable")]  # runs of one owner compress well
             yield _blocks(by_group(range_of(hashes[in_order], groups).astype(np.int64), owners[in_order], hashes[in_order]))
             hashes, owners = hashes[~first], owners[~first]
-            yield _blocks(by_group(-1 - owners % groups, owners, hashes))
+            yield _blocks(by_group(-1 - group_of(owners, groups), owners, hashes))
 
     def meet(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
@@ -60,7 +71,7 @@ def find_repeats(documents: DataFrame, length: int, groups: int) -> DataFrame:
         if part >= 0:
             hashes, owners, first = sorted_runs(hashes, owners)
             hashes, owners = hashes[~first], owners[~first]
-        return pa.Table.from_batches([_blocks(by_group(owners % groups, owners, hashes))])
+        return pa.Table.from_batches([_blocks(by_group(group_of(owners, groups), owners, hashes))])
 
     return documents.mapInArrow(local, BLOCK).groupBy("part").applyInArrow(meet, BLOCK)
 
@@ -109,9 +120,14 @@ def remove_repeats(documents: DataFrame, length: int = 13, id_column: str = "doc
         parts = list(text_slices(iter(texts.combine_chunks().to_batches()))) or [pa.RecordBatch.from_pylist([], texts.schema)]
         return pa.Table.from_batches([cut_words(part, repeated, length) for part in parts])
 
-    parted = rows.withColumn("part", F.expr(f"int(pmod(id, {groups}))"))
-    cut_texts = parted.groupBy("part").cogroup(repeats.groupBy("part")).applyInArrow(
-        cut, T.StructType([*rows.select("id", "text").schema, T.StructField("n_words", T.LongType()),
-                           T.StructField("n_removed", T.LongType()), rows.schema["rest"]]))
+    def count_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            yield cut_words(part, np.zeros(0, np.uint64), length)
+
+    schema = T.StructType([*rows.select("id", "text").schema, T.StructField("n_words", T.LongType()),
+                           T.StructField("n_removed", T.LongType()), rows.schema["rest"]])
+    parted = rows.where("id is not null").withColumn("part", group_column("id", groups))
+    cut_texts = parted.groupBy("part").cogroup(repeats.groupBy("part")).applyInArrow(cut, schema).union(
+        rows.where("id is null").mapInArrow(count_only, schema))
     return cut_texts.select(F.col("id").alias(id_column), F.col("text").alias(text_column), "n_words", "n_removed",
                             *(F.col("rest")[name].alias(name) for name in carried))

@@ -12,7 +12,8 @@ or a repeated article would look like a part of the frame.
 Elements that can never hold an article, such as menus by their tag, are removed
 as well. So are forms and elements with a class or id such as sidebar, unless they
 are or hold the body, main or article element of a page: these are wrappers, and
-only the style tree decides on them.
+only the style tree decides on them. Articles among comments or related pages
+are no such elements.
 """
 
 from __future__ import annotations
@@ -52,34 +53,54 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 # An open element of the first kind ends where one of the second kind begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
             "option": {"option"}}
+SCOPES = {"ul", "ol", "dl", "table", "select"}
 FRAME_TAGS = {"head", "nav", "footer", "aside", "button", "menu", "dialog"}
 CONTENT_TAGS = {"html", "body", "main", "article"}
-FRAME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|modal|nav\w*|newsletter|notices?|"
-    r"popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+PART_WORDS = (r"area|bar|block|body|bottom|box|buttons?|container|content|form|group|inner|items?|left|links?|list|main|outer|page|panel|"
+              r"posts?|right|row|section|site|slot|thread|top|unit|wrap|wrapper|\d+")
+OTHERS_WORDS = "comments?|commentlist|related"
+FRAME_WORDS = (rf"ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|footer|menu|modal|nav\w*|newsletter|notices?|{OTHERS_WORDS}|"
+               r"popup|promo\w*|share|sidebar|social|sponsor\w*|subscribe|toolbar|widget")
+
+
+def _named(words: str) -> re.Pattern:
+    """Finds a class or id made of at least one of ``words`` and else only of words for parts of a page."""
+    return re.compile(rf"(?:^|\s)(?:(?:{PART_WORDS})[-_]+)*(?:{words})(?:[-_]+(?:{FRAME_WORDS}|{PART_WORDS}))*(?=\s|$)", re.I)
+
+
+FRAME_NAMES = _named(FRAME_WORDS)
+# Articles in such an element are comments and teasers, not the page's own.
+OTHERS_NAMES = _named(OTHERS_WORDS)
 
 
 class Element(NamedTuple):
     """An open element. ``row`` and ``inner`` number the rows of elements that it stands in and that it holds.
 
-    ``frame`` numbers the nearest frame element that it is or stands in, 0 for none.
+    ``path`` is a hash of the names from the page down to it. ``frame`` numbers
+    the nearest frame element that it is or stands in. ``paragraph`` and ``item``
+    are the places, among the open elements, of the paragraph and of the list
+    item or table cell that it is or stands in. 0 stands for none.
     """
 
     name: str
-    path: str
+    path: int
     row: int
     inner: int
     frame: int
+    paragraph: int
+    item: int
+    in_article: bool
 
 
 class Page:
     """The text blocks of a page in order: path, row of elements around it, text, and whether it is in a frame element."""
 
     def __init__(self, html: str):
-        self._blocks: list[tuple[str, int, str, int]] = []
+        self._blocks: list[tuple[int, int, str, int]] = []
         self._frames = [(False, False, 0)]  # whether it is one, whether by name only, and the frame around it
         self.rows: list[list[str]] = [[]]
-        self._open = [Element("", "", 0, 0, 0)]
+        self._open = [Element("", 0, 0, 0, 0, 0, 0, False)]
+        self._names: Counter = Counter()
         self._text: list[str] = []
         at = 0
         while found := TAG.search(html, at):
@@ -112,12 +133,10 @@ class Page:
             self._text.append(" ")
         if name in INLINE or name == "br":
             if name not in VOID:
-                self._open.append(self._open[-1]._replace(name=name))
+                self._push(self._open[-1]._replace(name=name))
             return
         self._end_block()
-        ended = [i for i, e in enumerate(self._open) if e.name == "p" or i >= len(self._open) - 4 and name in ENDED_BY.get(e.name, ())]
-        if ended:
-            del self._open[ended[0] :]
+        self._end_implied(name)
         around = self._open[-1]
         labels = " ".join(sorted("".join(m) for m in NAMES.findall(attributes))) if attributes else ""
         self.rows[around.inner].append(f"{name}.{labels}")
@@ -126,13 +145,35 @@ class Page:
             if name in CONTENT_TAGS:
                 self._unframe_wrappers(frame)
             else:
-                by_tag = name in FRAME_TAGS or name == "header" and "/article" not in around.path
+                by_tag = name in FRAME_TAGS or name == "header" and not around.in_article
                 if by_tag or name == "form" or labels and FRAME_NAMES.search(labels):
-                    self._frames.append((True, not by_tag, frame))
+                    self._frames.append((True, not by_tag and not OTHERS_NAMES.search(labels), frame))
                     frame = len(self._frames) - 1
-            self._open.append(Element(name, f"{around.path}/{name}.{labels}", around.inner, len(self.rows), frame))
+            place = len(self._open)
+            item = place if name in ENDED_BY else 0 if name in SCOPES else around.item
+            self._push(Element(name, _hash(f"{around.path}/{name}.{labels}"), around.inner, len(self.rows), frame,
+                               place if name == "p" else 0, item, around.in_article or name == "article"))
             self.rows.append([])
 
+    def _push(self, element: Element) -> None:
+        self._open.append(element)
+        self._names[element.name] += 1
+
+    def _cut(self, place: int) -> None:
+        """Close the open elements from ``place`` on."""
+        self._names.subtract(element.name for element in self._open[place:])
+        del self._open[place:]
+
+    def _end_implied(self, name: str) -> None:
+        """Close the paragraph, and the items of the innermost list or table, that end where ``name`` begins."""
+        if self._open[-1].paragraph:
+            self._cut(self._open[-1].paragraph)
+        ended, item = 0, self._open[-1].item
+        while item and name in ENDED_BY[self._open[item].name]:
+            ended, item = item, self._open[item - 1].item
+        if ended:
+            self._cut(ended)
+
     def _unframe_wrappers(self, frame: int) -> None:
         """Elements around a page's content are no frame because of their name."""
         while frame:
@@ -141,11 +182,10 @@ class Page:
             frame = around
 
     def _close(self, name: str) -> None:
-        found = next((i for i in range(len(self._open) - 1, 0, -1) if self._open[i].name == name), None)
-        if found is not None:
+        if self._names[name] > 0:
             if name not in INLINE:
                 self._end_block()
-            del self._open[found:]
+            self._cut(next(i for i in range(len(self._open) - 1, 0, -1) if self._open[i].name == name))
 
 
 def _hash(text: str) -> int:
@@ -155,11 +195,12 @@ def _hash(text: str) -> int:
 def _features(page: Page) -> set[tuple[int, int]]:
     """(path, feature) pairs of a page: phrases and rows of elements, and 0 for the path itself."""
     found = set()
+    rows: dict[int, int] = {}
     for path, row, text, _ in page.blocks:
-        node = _hash(path)
-        found.add((node, 0))
-        found.add((node, _hash("row " + " ".join(page.rows[row]))))
-        found.update((node, _hash(phrase)) for phrase in PHRASE_END.split(text) if phrase)
+        if row not in rows:
+            rows[row] = _hash("row " + " ".join(page.rows[row]))
+        found.update(((path, 0), (path, rows[row])))
+        found.update((path, _hash(phrase)) for phrase in PHRASE_END.split(text) if phrase)
     return found
 
 
@@ -217,7 +258,7 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
             texts = []
             for html, frame in zip(part.column("html").to_pylist(), part.column("frame").to_pylist()):
                 frame = set(frame or ())
-                texts.append(" ".join(text for path, _, text, framed in Page(html or "").blocks if not framed and _hash(path) not in frame))
+                texts.append(" ".join(text for path, _, text, framed in Page(html or "").blocks if not framed and path not in frame))
             yield pa.RecordBatch.from_arrays([part.column("id"), part.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
     joined = rows.join(frames, "host", "left").select("id", "url", "html", "frame")
