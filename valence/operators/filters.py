@@ -16,8 +16,8 @@ from valence.sources.lexicon import bounded_broadcast
 
 WHOLE_GLOBE = (-180.0, -90.0, 180.0, 90.0)
 
-# Routing key for subscriptions that accept any language.
-ANY_LANGUAGE = "\u0000any"
+# Grid cells of this level are about a tenth of a degree wide.
+FINEST_LEVEL = 12
 
 
 def language_match(languages: list[str]) -> Column:
@@ -74,37 +74,49 @@ def publish_filter(statuses: DataFrame, languages: list[str] = ("en",),
     return statuses.where(cond)
 
 
+def _cell(level: int | Column, lon: Column, lat: Column) -> tuple[Column, Column]:
+    """The grid cell of a point. Cells of level 0 span the globe, and those of each further level half as much."""
+    size = 360 / F.pow(F.lit(2.0), F.lit(level) if isinstance(level, int) else level)
+    return F.floor((lon + 180) / size), F.floor((lat + 90) / size)
+
+
+def _key(kind: str, *parts: Column) -> Column:
+    return F.concat_ws("\u0000", F.lit(kind), *(part.cast("string") for part in parts))
+
+
+def subscription_index(subscriptions: DataFrame) -> DataFrame:
+    """The active subscriptions under the keys by which posts find them.
+
+    Each is listed under its tracked words if it has any, else under the few grid
+    cells that its box touches, else under its languages.
+    """
+    box = F.col("bbox")
+    span = F.greatest(box["east"] - box["west"], box["north"] - box["south"], F.lit(360 / 2**FINEST_LEVEL))
+    level = F.greatest(F.least(F.floor(F.log2(360 / span)), F.lit(FINEST_LEVEL)), F.lit(0)).cast("int")
+    (west, south), (east, north) = _cell(level, box["west"], box["south"]), _cell(level, box["east"], box["north"])
+    cells = F.flatten(F.transform(F.sequence(west, east), lambda x: F.transform(F.sequence(south, north), lambda y: _key("cell", level, x, y))))
+    words = F.transform(F.filter("track", lambda w: w.isNotNull()), lambda w: _key("word", F.translate(w, UPPER_ASCII, LOWER_ASCII)))
+    languages = F.transform(F.filter("languages", lambda v: v.isNotNull()), lambda v: _key("language", v))
+    keys = (F.when(F.col("track").isNotNull(), words)
+            .when(box.isNotNull(), F.when((box["west"] <= box["east"]) & (box["south"] <= box["north"]), cells))
+            .when(F.col("languages").isNotNull(), languages).otherwise(F.array(_key("any"))))
+    return subscriptions.where("active").select("sub_id", "topic", "bbox", "languages", F.explode(F.array_distinct(keys)).alias("key"))
+
+
 def subscription_match(statuses: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """sub_id, topic, status_id for every active subscription a post passes.
 
-    Language is an equi-join: each subscription is listed once per accepted
-    language (or under a wildcard key when it accepts any), and each post probes
-    its own language and the wildcard. Only language-matching pairs are formed;
-    the box and word tests then filter those pairs, and repeated deliveries
-    collapse on the narrow pair rows rather than on the post texts.
+    Posts look subscriptions up in :func:`subscription_index` by their words,
+    grid cells and language, so a post only meets subscriptions that share one
+    of these with it. The remaining tests filter these pairs, and repeated
+    deliveries collapse on the narrow pair rows rather than on the post texts.
     """
-    subs = subscriptions.where(F.col("active"))
-    keys = F.when(F.col("languages").isNull(), F.array(F.lit(ANY_LANGUAGE))) \
-        .otherwise(F.array_distinct(F.col("languages")))
-    subs = subs.select(
-        "sub_id", "topic", "bbox",
-        F.transform("track", lambda w: F.translate(w, UPPER_ASCII, LOWER_ASCII)).alias("track"),
-        F.explode(keys).alias("route"))
-    subs = bounded_broadcast(subs, 100_000)
-
-    probes = statuses.select(
-        "status_id", "lon", "lat", tweet_tokens("text").alias("tokens"),
-        F.explode(F.when(F.col("lang").isNull(), F.array(F.lit(ANY_LANGUAGE)))
-                  .otherwise(F.array_distinct(F.array(F.col("lang"), F.lit(ANY_LANGUAGE)))))
-        .alias("route"))
-
-    pairs = probes.join(subs, "route")
+    index = bounded_broadcast(subscription_index(subscriptions), 100_000)
     lon, lat, box = F.col("lon"), F.col("lat"), F.col("bbox")
-    in_box = box.isNull() | F.coalesce(
-        lon.isNotNull() & lat.isNotNull()
-        & (lon >= box["west"]) & (lon <= box["east"])
-        & (lat >= box["south"]) & (lat <= box["north"]), F.lit(False))
-    words_ok = F.col("track").isNull() | F.coalesce(F.arrays_overlap("tokens", "track"), F.lit(False))
-    # Copies of a post route identically, so repeats collapse on the small pair rows.
-    return (pairs.where(in_box & words_ok).select("sub_id", "topic", "status_id")
-            .dropDuplicates(["sub_id", "status_id"]))
+    cells = F.when(lon.between(-180, 180) & lat.between(-90, 90),
+                   F.array(*(_key("cell", F.lit(level), *_cell(level, lon, lat)) for level in range(FINEST_LEVEL + 1))))
+    keys = [F.transform(tweet_tokens("text"), lambda w: _key("word", w)), cells, F.array(_key("language", F.col("lang")), _key("any"))]
+    probes = statuses.select("status_id", "lang", "lon", "lat", F.explode(F.concat(*(F.coalesce(k, F.array().cast("array<string>")) for k in keys))).alias("key"))
+    in_box = box.isNull() | (lon.between(box["west"], box["east"]) & lat.between(box["south"], box["north"]))
+    spoken = F.col("languages").isNull() | F.array_contains("languages", F.col("lang"))
+    return probes.join(index, "key").where(in_box & spoken).select("sub_id", "topic", "status_id").dropDuplicates(["sub_id", "status_id"])

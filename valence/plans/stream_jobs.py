@@ -18,8 +18,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valence.functions.text import encode_utf8, is_valid_utf8
+from valence.functions.text import encode_utf8, is_valid_utf8, window_start
 from valence.operators import filters
+from valence.operators.scoring import lexicon_scores, polarity_unpivot
 from valence.session import work_dir
 from valence.sources import tables as T
 from valence.sources.lexicon import POLARITIES, load_lexicon
@@ -163,35 +164,31 @@ def stream_running_totals(spark: SparkSession, tables_dir: str, topic: str = DEF
 
 # --- posts read as a stream ----------------------------------------------------------------
 
-def stream_status_polarity_windows(spark: SparkSession, tables_dir: str, lateness: str = "7 days",
-                                   work: str | None = None,
-                                   run_once: bool = True, duration: float | None = RUN_SECONDS) -> DataFrame:
+SCORES_SCHEMA = "status_id bigint, created_at timestamp, positive bigint, negative bigint, batch_id bigint"
+
+
+def stream_status_polarity_windows(spark: SparkSession, tables_dir: str, work: str | None = None, run_once: bool = True,
+                                   duration: float | None = RUN_SECONDS, max_files_per_trigger: int | None = None) -> DataFrame:
     """English posts read as a stream, counted per 10-second window of creation time.
 
-    Repeated deliveries are dropped with ``dropDuplicatesWithinWatermark``, whose
-    state holds each post id for ``lateness`` of event time; posts arriving
-    later than that behind the newest post would be dropped, so the bound must
-    exceed the expected delivery delay.
+    Every batch keeps one narrow row per post with its scores. Posts delivered
+    again, in whatever batch and however late, are collapsed when these rows are
+    added up per window, so the stream holds no state and drops nothing.
     """
     work = _work(spark, work, "stream_status_polarity_windows")
     lexicon = _lexicon(spark, tables_dir).cache()
-    history = f"{work}/history"
-    posts = (T.stream_table(spark, tables_dir, "statuses")
-             .where(F.col("lang") == "en")
-             .select("status_id", "created_at", "text")
-             .withWatermark("created_at", lateness)
-             .dropDuplicatesWithinWatermark(["status_id"]))
+    posts = T.stream_table(spark, tables_dir, "statuses", max_files_per_trigger=max_files_per_trigger).where(F.col("lang") == "en")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = window_totals(scored_rows(batch, lexicon, "created_at", "text"))
-        runner.write_batch_partition(counts, batch_id, history)
+        runner.write_batch_partition(lexicon_scores(batch, lexicon).drop("lang"), batch_id, f"{work}/scores")
 
-    query = (posts.writeStream.foreachBatch(write)
+    query = (posts.select("status_id", "created_at", "lang", "text").writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{work}/checkpoint")
              .trigger(**runner.trigger_options(run_once, TRIGGER_SECONDS)).start())
     runner.run_bounded(query, None if run_once else duration)
     lexicon.unpersist()
-    return runner.merged_history(spark, history)
+    once = runner.read_written(spark, f"{work}/scores", SCORES_SCHEMA).dropDuplicates(["status_id"])
+    return window_totals(polarity_unpivot(once.withColumn("window_start", window_start("created_at", WINDOW_SECONDS)), ["window_start"]))
 
 
 def stream_watermark_windows(spark: SparkSession, tables_dir: str, lateness: str = "1 minute",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from valence.operators import embedding, evaluation, naive_bayes
 from valence.operators.logistic import fit_penalised_logistic
 from valence.operators.ordering import uniform_hash
+from valence.operators.paragraph_vectors import fit_paragraph_vectors
 from valence.plans import corpus_jobs
 from valence.session import cut_lineage, map_concurrently
 from valence.sources import tables as T
@@ -225,11 +226,15 @@ def train_evaluate_embedding(spark: SparkSession, tables_dir: str, seed: int = 0
     logistic regression is one distributed fit per corpus, the corpora fitted
     side by side. A corpus without training or without test lines is left out.
     """
-    docs = _document_embeddings(spark, tables_dir, seed, False, min_count) \
-        .select("doc_id", "corpus", "split", "label", F.col("embedding").alias("x"))
+    docs = _document_embeddings(spark, tables_dir, seed, False, min_count)
     # Several fits and scoring passes read the embeddings: materialise them once
     # in the shared checkpoint folder.
-    docs = cut_lineage(docs)
+    return evaluate_vectors(cut_lineage(docs.select("doc_id", "corpus", "split", "label", F.col("embedding").alias("x"))))
+
+
+def evaluate_vectors(docs: DataFrame) -> DataFrame:
+    """corpus, model, tp, fn, fp, tn, accuracy of both classifiers, trained and tested on the vectors ``x`` of ``docs``."""
+    spark = docs.sparkSession
     complete = docs.groupBy("corpus").agg(F.count_distinct("split").alias("splits")).where("splits = 2").select("corpus")
     docs = docs.where(F.col("corpus").isin(*_corpora(complete)))
     train, test = docs.where(F.col("split") == "train"), docs.where(F.col("split") == "test")
@@ -252,6 +257,22 @@ def train_evaluate_embedding(spark: SparkSession, tables_dir: str, seed: int = 0
     return frames[0].unionByName(frames[1])
 
 
+def paragraph_vectors(spark: SparkSession, tables_dir: str, seed: int = 0, evaluate: bool = True) -> DataFrame:
+    """A learned vector of its own for every labelled document; prints how well both classifiers do on them.
+
+    Documents without words have a vector of zeros.
+    """
+    tokens = corpus_jobs.corpus_tokens_frame(spark, tables_dir)
+    learned = fit_paragraph_vectors(tokens.where(F.size("tokens") > 0).select("doc_id", "corpus", "tokens"), seed)
+    zeros = F.array_repeat(F.lit(0.0), embedding.VECTOR_SIZE)
+    docs = cut_lineage(tokens.select("doc_id", "corpus", "split", "label").join(learned.drop("corpus"), "doc_id", "left")
+                       .withColumn("vector", F.coalesce("vector", zeros)))
+    if evaluate:
+        for r in evaluate_vectors(docs.withColumnRenamed("vector", "x")).orderBy("corpus", "model").collect():
+            print(f"{r['corpus']} {r['model']}: tp={r['tp']} fn={r['fn']} fp={r['fp']} tn={r['tn']} accuracy={r['accuracy']}", flush=True)
+    return docs
+
+
 def compare_models(spark: SparkSession, tables_dir: str, method: int | str | None = None) -> DataFrame:
     """Evaluations of method 0 (binary words), method 1 (embeddings), or both side by side."""
     if method in (None, "both"):
