@@ -81,6 +81,25 @@ def test_shared_passes_reach_each_optimum(spark):
         assert np.abs(fit.weights - want).max() < 1e-6
 
 
+def test_common_and_rare_words_converge_in_few_passes_of_few_tasks(spark):
+    rand = np.random.default_rng(7)
+    x = rand.random((1500, 60)) < np.geomspace(0.9, 0.004, 60)
+    y = (x @ rand.normal(size=60) + rand.normal(size=1500) > 0).astype(int)
+    rows = spark.createDataFrame([("a", 0, int(label), np.flatnonzero(row).tolist()) for row, label in zip(x, y)],
+                                 "corpus string, fold long, label int, words array<int>").repartition(40).persist()
+    rows.count()
+    fit = Fit("a", 10.0, np.ones(60, bool))
+    spark.sparkContext.setJobGroup("passes", "passes of one fit")
+    assert fit_together(rows, [fit]) == []
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("passes") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    rows.unpersist()
+    assert np.abs(fit.weights - newton(x.astype(float), y, 10.0)).max() < 1e-6
+    assert fit.passes <= 80
+    assert sum(s.numTasks for s in stages if s) < 40 * fit.passes
+
+
 def test_a_fit_that_does_not_converge_is_named(spark):
     rows = spark.createDataFrame([("a", 0, 1, [0]), ("a", 0, 0, [1])], "corpus string, fold long, label int, words array<int>")
     fit = Fit("a", 100.0, np.ones(2, bool))
