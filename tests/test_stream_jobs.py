@@ -39,6 +39,14 @@ def test_history_equals_batch_with_small_batches(spark, batch_counts):
     assert rows(S.stream_count_history(spark, TABLES)) == batch_counts
 
 
+def test_history_takes_all_waiting_files_in_one_batch(spark, batch_counts, scratch):
+    folder, work = os.path.join(scratch, "waiting_files"), os.path.join(scratch, "waiting_work")
+    for name in ("messages", "lexicon_entries"):
+        T.read_table(spark, TABLES, name).repartition(6).write.parquet(f"{folder}/{name}.parquet")
+    assert rows(S.stream_count_history(spark, folder, work=work)) == batch_counts
+    assert runner.read_history(spark, f"{work}/history").select("batch_id").distinct().count() == 1
+
+
 def test_replayed_batch_overwrites_its_partition(spark, scratch):
     lexicon = load_lexicon(T.lexicon_entries(spark, TABLES))
     records = T.messages(spark, TABLES)

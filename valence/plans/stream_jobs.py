@@ -104,9 +104,12 @@ def stream_polarity_counts(spark: SparkSession, tables_dir: str, topic: str = DE
 
 
 def stream_count_history(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
-                         max_files_per_trigger: int | None = 1, work: str | None = None,
+                         max_files_per_trigger: int | None = None, work: str | None = None,
                          run_once: bool = True, duration: float | None = RUN_SECONDS) -> DataFrame:
-    """The per-batch count history, merged by window and polarity."""
+    """The per-batch count history, merged by window and polarity.
+
+    A batch takes all files that have arrived, or ``max_files_per_trigger`` of them.
+    """
     records = T.stream_table(spark, tables_dir, "messages", max_files_per_trigger=max_files_per_trigger)
     return run_polarity_counts(spark, records, _lexicon(spark, tables_dir),
                                _work(spark, work, "stream_count_history"), topic,
