@@ -238,6 +238,27 @@ def test_rare_pairs_count_in_large_corpora(spark):
     assert got[200].score > got[201].score + 0.1
 
 
+def test_pair_weight_counts_every_training_text(spark):
+    rand = random.Random(8)
+    lines = [(i, "the quick brown fox jumps" if rand.random() < 0.3 else " ".join(rand.choices("abcdefgh", k=rand.randint(1, 30)))) for i in range(2500)]
+    texts = spark.createDataFrame(lines, "id long, text string")
+    model, _, together = frequency_bloom.learn(texts, 2)
+    stored = frequency_bloom.fetch_filter(together, frequency_bloom.filter_starts(together, 2), 0, 2)
+    shared, parts = spark.sparkContext.broadcast(model), [spark.sparkContext.broadcast(stored)]
+    once = frequency_bloom.tune(shared, parts, texts)
+    twice = frequency_bloom.tune(shared, parts, texts.union(texts.selectExpr("id + 10000", "text")))
+    assert 0 < once < 1 and twice == pytest.approx(once, abs=1e-9)
+
+
+def test_shared_shingles_leave_their_ranges_as_blocks(spark, documents, monkeypatch):
+    texts = documents.select(F.col("doc_id").alias("id"), "text")
+    whole = sorted(jaccard_groups.count_shared(texts, 3, 1.0).collect())
+    monkeypatch.setattr(jaccard_groups, "group_count", lambda _: 40)
+    counted = jaccard_groups.count_shared(texts, 3, 1.0)
+    assert sorted(counted.collect()) == whole and len({r.text_key for r in whole}) == len(whole) > 10
+    assert "HashAggregate" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_parts_of_the_pair_filter_add_up(documents, monkeypatch):
     def scores():
         return {r.doc_id: r.score for r in frequency_bloom.score_texts(documents.dropDuplicates(["doc_id"]), F.col("doc_id") % 5 != 0).collect()}

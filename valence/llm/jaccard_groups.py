@@ -37,6 +37,9 @@ SEVERAL = 0
 BROADCAST_IDS = 4_000_000
 #: Texts whose counts a task keeps before it hands them on.
 COUNTS_HELD = 1_000_000
+#: Counts are far smaller than the texts, so those of several ranges' worth of text are added up together.
+RANGES_PER_TEXT_GROUP = 16
+BLOCKS = "part int, owners binary, values binary"
 
 
 def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +102,7 @@ def count_shared(documents: DataFrame, length: int, share: float) -> DataFrame:
     test milder.
     """
     ranges = group_count(documents)
+    text_groups = 1 + ranges // RANGES_PER_TEXT_GROUP
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -129,8 +133,13 @@ def count_shared(documents: DataFrame, length: int, share: float) -> DataFrame:
         return np.unique(owners[shared], return_counts=True)
 
     def meet_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The ranges of a task one after the other, their counts added up per text before any leaves the task."""
+        """The ranges of a task one after the other. The counts of its texts leave it as blocks, one per group of texts."""
         held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def sent() -> pa.RecordBatch:
+            keys, counts = held.pop()
+            return _blocks(list(by_group(range_of(keys, text_groups).astype(np.int64), keys, counts)))
+
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for part, same in groupby(rows, key=lambda row: row[0]):
             _, owners, values = zip(*same)
@@ -138,13 +147,17 @@ def count_shared(documents: DataFrame, length: int, share: float) -> DataFrame:
             if sum(len(keys) for keys, _ in held) > COUNTS_HELD:
                 held = [_added_up(held)]
                 if len(held[0][0]) > COUNTS_HELD // 2:
-                    yield _counts(*held.pop())
+                    yield sent()
         if held:
-            yield _counts(*_added_up(held))
+            held = [_added_up(held)]
+            yield sent()
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys, counts = (np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in (("owners", np.uint64), ("values", np.int64)))
+        return pa.Table.from_batches([_counts(*_added_up([(keys, counts)]))])
 
-    blocks = documents.mapInArrow(local, "part int, owners binary, values binary")
-    counted = blocks.repartition("part").sortWithinPartitions("part").mapInArrow(meet_all, "text_key long, shared long")
-    return counted.groupBy("text_key").agg(F.sum("shared").alias("shared"))
+    blocks = documents.mapInArrow(local, BLOCKS).repartition("part").sortWithinPartitions("part")
+    return blocks.mapInArrow(meet_all, BLOCKS).groupBy("part").applyInArrow(add_up, "text_key long, shared long")
 
 
 def _added_up(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
