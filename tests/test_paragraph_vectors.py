@@ -3,9 +3,10 @@
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from conftest import DATA_ROOT
-from valence.operators.paragraph_vectors import fit_paragraph_vectors
+from valence.operators.paragraph_vectors import fit_paragraph_vectors, group_count
 from valence.plans import corpus_jobs, vector_jobs
 
 
@@ -32,3 +33,10 @@ def test_every_labelled_document_has_a_vector(spark):
     assert got.columns == ["doc_id", "corpus", "split", "label", "vector"]
     assert got.count() == corpus_jobs.corpus_tokens_frame(spark, folder).count()
     assert got.where("size(vector) != 100 or exists(vector, x -> x is null or isnan(x))").count() == 0
+
+
+def test_large_corpora_get_larger_groups(spark):
+    # Each group sends back its version of the common words, so their number must not grow with the text.
+    sizes = spark.createDataFrame([(0,), (400_000,), (1_200_000,), (30_000_000,), (120_000_000,), (1_000_000_000,)], "tokens long")
+    found = sizes.select(group_count(F.col("tokens"), 500_000).alias("groups")).collect()
+    assert [r.groups for r in found] == [1, 1, 3, 48, 48, 200]

@@ -9,14 +9,15 @@ of bounded size. A group meets the vectors of the words that it contains, trains
 on them, and gives back its document vectors and its versions of the word
 vectors, which are averaged per word. So neither the driver nor any task holds
 the whole vocabulary, and each round is kept in the shared checkpoint folder.
+
+A group brings a version of nearly every common word, so a large corpus gets
+larger groups rather than ever more of them. Words travel as 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,16 +31,27 @@ SHARED_NEGATIVES = 500
 ROUNDS = 5
 PASSES = 2
 GROUP_TOKENS = 500_000
+#: A corpus has more groups than this only if they would pass MOST_TOKENS.
+GROUPS = 48
+MOST_TOKENS = 5_000_000
+#: Words whose versions are merged together.
+MERGED_WORDS = 1_000
 BLOCK_TOKENS = 1_000
 STEP = 0.05
 UNIGRAM_POWER = 0.75
 
-TRAINED = ("doc_id bigint, corpus string, tokens array<string>, vector array<float>, "
-           "word string, count bigint, output array<float>, uses bigint")
+TRAINED = ("doc_id bigint, corpus string, tokens array<bigint>, vector array<float>, "
+           "word string, group bigint, count bigint, output array<float>, uses bigint")
+WORDS = "corpus string, word string, count bigint, vector array<float>, output array<float>"
 
 
 def _chance(score: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+    """The logistic function, in place of ``score``."""
+    np.clip(score, -30, 30, out=score)
+    np.negative(score, out=score)
+    np.exp(score, out=score)
+    score += 1
+    return np.reciprocal(score, out=score)
 
 
 class _Vectors:
@@ -55,8 +67,10 @@ class _Vectors:
         at = at[order]
         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
         total, at = np.add.reduceat(gradients[order], first, axis=0), at[first]
-        self._seen[at] += np.mean(total * total, axis=1)
-        self.rows[at] += STEP * total / np.sqrt(self._seen[at])[:, None]
+        seen = self._seen[at] + np.einsum("ij,ij->i", total, total) / total.shape[1]
+        self._seen[at] = seen
+        total *= (STEP / np.sqrt(seen))[:, None]
+        self.rows[at] += total
 
 
 def train(texts: list[np.ndarray], counts: np.ndarray, documents: np.ndarray, inputs: np.ndarray, outputs: np.ndarray,
@@ -92,7 +106,10 @@ def train(texts: list[np.ndarray], counts: np.ndarray, documents: np.ndarray, in
             drawn = np.minimum(np.searchsorted(chances, random.random(SHARED_NEGATIVES) * chances[-1], "right"), len(counts) - 1)
             own, others = outputs.rows[words], outputs.rows[drawn]
             right = 1 - _chance(np.sum(hidden * own, axis=1))[:, None]
-            wrong = _chance(hidden @ others.T) * (words[:, None] != drawn) * np.float32(negatives / SHARED_NEGATIVES)
+            wrong = _chance(hidden @ others.T)
+            wrong *= np.float32(negatives / SHARED_NEGATIVES)
+            hit = np.flatnonzero(np.isin(words, drawn))
+            wrong[hit] *= words[hit, None] != drawn
             back = (right * own - wrong @ others) / size
             outputs.move(np.concatenate([words, drawn]), np.concatenate([right * hidden, -wrong.T @ hidden]))
             inputs.move(words, around(back))
@@ -107,9 +124,21 @@ def _first_vector(seed: int, size: int, *key: str) -> Column:
         (F.pmod(F.xxhash64(*key, j, F.lit(seed)), F.lit(steps)) / steps - 0.5) / size).cast("float"))
 
 
-def _mean(column: str) -> Column:
-    weight = F.col("uses").cast("double")
-    return vector_to_array(Summarizer.mean(array_to_vector(F.col(column).cast("array<double>")), weight)).cast("array<float>").alias(column)
+def _merge(versions: pd.DataFrame) -> pd.DataFrame:
+    """One row per word, with the means of its vectors weighted by how often each version was used."""
+    versions = versions.sort_values(["word", "group"], ignore_index=True)
+    words, uses = versions["word"].to_numpy(object), versions["uses"].to_numpy(float)
+    first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+    merged = versions.loc[first, ["corpus", "word", "count"]]
+    for name in ("vector", "output"):
+        sums = np.add.reduceat(np.stack(versions[name]) * uses[:, None], first, axis=0)
+        merged[name] = list((sums / np.add.reduceat(uses, first)[:, None]).astype(np.float32))
+    return merged
+
+
+def group_count(tokens: Column, group_tokens: int) -> Column:
+    """Groups of about ``group_tokens`` words, or larger ones once there are ``GROUPS`` of them."""
+    return F.greatest(F.lit(1), F.least(F.ceil(tokens / group_tokens), F.lit(GROUPS)), F.ceil(tokens / MOST_TOKENS))
 
 
 def fit_paragraph_vectors(documents: DataFrame, seed: int = 0, size: int = VECTOR_SIZE, rounds: int = ROUNDS, passes: int = PASSES,
@@ -118,39 +147,40 @@ def fit_paragraph_vectors(documents: DataFrame, seed: int = 0, size: int = VECTO
 
     ``documents`` has doc_id (unique), corpus and tokens. Very frequent words
     are thinned out first. Each of the ``rounds`` deals the documents into new
-    groups of about ``group_tokens`` words, which make ``passes`` passes over
-    theirs. Documents without words keep their first, random vector.
+    groups of about ``group_tokens`` words, or more if the corpus is large,
+    which make ``passes`` passes over theirs. Documents without words keep their first, random vector.
     """
     vocabulary = embedding_vocabulary(documents)
     thinned = subsample_tokens(documents, vocabulary, seed)
-    texts = cut_lineage(thinned.withColumn("vector", _first_vector(seed, size, "corpus", "doc_id")))
+    texts = cut_lineage(thinned.withColumn("tokens", F.transform("tokens", lambda word: F.xxhash64(word))).withColumn("vector", _first_vector(seed, size, "corpus", "doc_id")))
     words = cut_lineage(vocabulary.select("corpus", "word", "count", _first_vector(seed, size, "corpus", "word").alias("vector"),
                                           F.array_repeat(F.lit(0.0).cast("float"), size).alias("output")))
-    groups = texts.groupBy("corpus").agg(F.ceil(F.greatest(F.sum(F.size("tokens")), F.lit(1)) / group_tokens).alias("groups"))
-    groups = cut_lineage(groups)
+    groups = cut_lineage(texts.groupBy("corpus").agg(group_count(F.sum(F.size("tokens")), group_tokens).alias("groups")))
+    part = F.pmod(F.xxhash64("word"), F.lit(1 + words.count() // MERGED_WORDS))
 
     def train_group(key: tuple, texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         texts, words = texts.sort_values("doc_id", ignore_index=True), words.sort_values("word", ignore_index=True)
         if not len(words):
-            return texts[["doc_id", "corpus", "tokens", "vector"]].assign(word=None, count=None, output=None, uses=None)
-        at = {word: i for i, word in enumerate(words["word"])}
-        numbers = [np.array([at[t] for t in tokens], np.int64) for tokens in texts["tokens"]]
+            return texts[["doc_id", "corpus", "tokens", "vector"]].assign(word=None, group=None, count=None, output=None, uses=None)
+        keys = words["key"].to_numpy()
+        order = np.argsort(keys)
+        numbers = [order[np.searchsorted(keys, tokens, sorter=order)] for tokens in texts["tokens"]]
         random = np.random.default_rng([seed, int(key[1]), int(key[2])])
         vectors, inputs, outputs = train(numbers, words["count"].to_numpy(), *map(np.stack, (texts["vector"], words["vector"], words["output"])),
                                          random, passes)
         uses = np.bincount(np.concatenate(numbers), minlength=len(words))
-        done = texts[["doc_id", "corpus", "tokens"]].assign(vector=list(vectors), word=None, count=None, output=None, uses=None)
-        learnt = words[["corpus", "word", "count"]].assign(vector=list(inputs), output=list(outputs), uses=uses, doc_id=None, tokens=None)
-        return pd.concat([done.astype(object), learnt.astype(object)]).astype({"doc_id": "Int64", "count": "Int64", "uses": "Int64"})
+        done = texts[["doc_id", "corpus", "tokens"]].assign(vector=list(vectors), word=None, group=None, count=None, output=None, uses=None)
+        learnt = words[["corpus", "word", "count"]].assign(vector=list(inputs), output=list(outputs), uses=uses, group=key[1], doc_id=None, tokens=None)
+        return pd.concat([done.astype(object), learnt.astype(object)]).astype({"doc_id": "Int64", "group": "Int64", "count": "Int64", "uses": "Int64"})
 
     for number in range(rounds):
         group = F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit(number)), F.col("groups"))
         dealt = texts.join(F.broadcast(groups), "corpus").withColumn("group", group).drop("groups")  # one row per corpus
-        used = dealt.select(F.col("corpus").alias("corpus"), F.col("group").alias("group"), F.explode("tokens").alias("word")).distinct()
+        used = dealt.select(F.col("corpus").alias("corpus"), F.col("group").alias("group"), F.explode(F.array_distinct("tokens")).alias("key")).distinct()
         texts_by_group, words_by_group = (frame.groupBy("corpus", "group", F.lit(number).alias("round"))
-                                          for frame in (dealt, used.join(words, ["corpus", "word"])))
+                                          for frame in (dealt, used.join(words.withColumn("key", F.xxhash64("word")), ["corpus", "key"])))
         trained = cut_lineage(texts_by_group.cogroup(words_by_group).applyInPandas(train_group, TRAINED))
         texts = trained.where("word is null").select("doc_id", "corpus", "tokens", "vector")
-        words = cut_lineage(trained.where("word is not null").groupBy("corpus", "word").agg(
-            F.first("count").alias("count"), _mean("vector"), _mean("output")))
+        versions = trained.where("word is not null").drop("doc_id", "tokens")
+        words = cut_lineage(versions.groupBy("corpus", part).applyInPandas(_merge, WORDS))
     return texts.select("doc_id", "corpus", F.col("vector").cast("array<double>").alias("vector"))
