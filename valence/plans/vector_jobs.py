@@ -16,6 +16,7 @@ from valence.operators import embedding, evaluation, naive_bayes
 from valence.operators.logistic import fit_penalised_logistic
 from valence.operators.ordering import uniform_hash
 from valence.operators.paragraph_vectors import fit_paragraph_vectors
+from valence.operators.skip_gram import fit_skip_gram
 from valence.plans import corpus_jobs
 from valence.session import cut_lineage, map_concurrently
 from valence.sources import tables as T
@@ -198,9 +199,10 @@ def _union(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
 
 def word_vectors(spark: SparkSession, tables_dir: str, seed: int = 0, min_count: int = 1) -> DataFrame:
     """100-dimensional skip-gram word vectors per corpus."""
-    models = fit_corpus_models(spark, tables_dir, seed, min_count=min_count)
-    return _union([embedding.word_vector_rows(m, c) for c, m in models.items()],
-                  spark.createDataFrame([], "corpus string, word string, vector array<double>"))
+    tokens = corpus_jobs.corpus_tokens_frame(spark, tables_dir)
+    vocabulary = cut_lineage(embedding.embedding_vocabulary(tokens))
+    sequences = embedding.subsample_tokens(tokens, vocabulary, seed)
+    return fit_skip_gram(sequences, seed=seed, size=embedding.VECTOR_SIZE, min_count=min_count).words(vocabulary)
 
 
 def _document_embeddings(spark, tables_dir, seed, train_only, min_count=1):
