@@ -1,10 +1,7 @@
-"""Word vectors and document embeddings for the labelled corpora.
+"""Vocabulary of the labelled corpora, and the thinning of very frequent tokens.
 
-Document embeddings are the mean of skip-gram word vectors (Mikolov et al.,
-2013) learned with Spark ML's ``Word2Vec`` over each corpus's token
-sequences, without labels. Before the fit, very frequent tokens are thinned
-out with a seeded keep test, and documents are put in a seeded pseudo-random
-order, so a run repeats exactly for the same seed and input.
+Both come before word vectors are learned. The thinning is a seeded keep test,
+so a run repeats exactly for the same seed and input.
 
 The keep test for a token of word w with corpus share f(w) is
 
@@ -16,19 +13,13 @@ f > t can be dropped, and there are fewer than 1 / t of those.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valence.operators.ordering import uniform_hash
 
 VECTOR_SIZE = 100
-WINDOW = 10
-PASSES = 5
 SUBSAMPLE_T = 1e-4
-# Spark cuts sentences longer than this into pieces; documents are kept whole.
-MAX_SENTENCE = 1 << 30
 
 
 def embedding_vocabulary(tokens: DataFrame, min_count: int = 1) -> DataFrame:
@@ -64,29 +55,3 @@ def subsample_tokens(tokens: DataFrame, vocab: DataFrame, seed: int = 0, t: floa
     grouped = joined.groupBy("doc_id", "corpus").agg(F.collect_list(kept).alias("_kept"))
     return grouped.select("doc_id", "corpus",
                           F.transform(F.array_sort("_kept"), lambda s: s["word"]).alias("tokens"))
-
-
-def fit_word_vectors(sequences: DataFrame, seed: int = 0, vector_size: int = VECTOR_SIZE,
-                     window: int = WINDOW, passes: int = PASSES, min_count: int = 1,
-                     partitions: int = 1):
-    """Fit skip-gram vectors on ``sequences.tokens`` in row order; returns the model.
-
-    With one partition the fit is repeatable; more partitions train in
-    parallel and merge, trading repeatability for speed.
-    """
-    w2v = Word2Vec(vectorSize=vector_size, windowSize=window, minCount=min_count, maxIter=passes,
-                   seed=seed, numPartitions=partitions, maxSentenceLength=MAX_SENTENCE,
-                   inputCol="tokens", outputCol="embedding")
-    return w2v.fit(sequences.select("tokens"))
-
-
-def word_vector_rows(model, corpus: str) -> DataFrame:
-    """corpus, word, vector (array<double>) from a fitted model."""
-    vecs = model.getVectors()
-    return vecs.select(F.lit(corpus).alias("corpus"), "word", vector_to_array("vector").alias("vector"))
-
-
-def average_vectors(model, docs: DataFrame) -> DataFrame:
-    """docs + embedding: the mean of the tokens' word vectors (unknown tokens count as zeros)."""
-    return (model.transform(docs)
-            .withColumn("embedding", vector_to_array("embedding")))

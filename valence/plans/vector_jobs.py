@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from valence.operators import embedding, evaluation, naive_bayes
 from valence.operators.logistic import fit_penalised_logistic
-from valence.operators.ordering import uniform_hash
 from valence.operators.paragraph_vectors import fit_paragraph_vectors
 from valence.operators.skip_gram import fit_skip_gram
 from valence.plans import corpus_jobs
@@ -156,47 +155,10 @@ def token_subsample(spark: SparkSession, tables_dir: str, seed: int = 0, t: floa
     return embedding.subsample_tokens(tokens, vocab, seed, t).select("doc_id", "tokens")
 
 
-def _training_sequences(tokens: DataFrame, seed: int) -> DataFrame:
-    """Subsampled token lists in seeded random order. Spark deals them out to its training tasks again."""
-    thinned = embedding.subsample_tokens(tokens, embedding.embedding_vocabulary(tokens), seed)
-    return thinned.orderBy(uniform_hash(F.col("doc_id"), seed=seed), "doc_id").select("corpus", "tokens")
-
-
 def _corpora(tokens: DataFrame) -> list[str]:
     return sorted(r["corpus"] for r in tokens.select("corpus").distinct().collect())
 
 
-def fit_corpus_models(spark: SparkSession, tables_dir: str, seed: int = 0, train_only: bool = False,
-                      vector_size: int = embedding.VECTOR_SIZE, partitions: int | None = None, min_count: int = 1):
-    """{corpus: Word2VecModel}, one fit per corpus on its thinned, shuffled token sequences.
-
-    Each of ``partitions`` tasks (default: the cluster's parallelism) trains its
-    own copy of the vectors, and the copies are merged after every pass. A
-    corpus without any word of at least ``min_count`` occurrences has no model.
-    """
-    tokens = corpus_jobs.corpus_tokens_frame(spark, tables_dir)
-    if train_only:
-        tokens = tokens.where(F.col("split") == "train")
-    sequences = _training_sequences(tokens, seed).persist()
-    words = sequences.select("corpus", F.explode("tokens").alias("word")).groupBy("corpus", "word").count()
-    corpora = _corpora(words.where(F.col("count") >= min_count))
-
-    def fit(corpus):
-        return embedding.fit_word_vectors(sequences.where(F.col("corpus") == corpus), seed=seed, vector_size=vector_size,
-                                          min_count=min_count, partitions=partitions or spark.sparkContext.defaultParallelism)
-
-    models = dict(zip(corpora, map_concurrently(fit, corpora)))
-    sequences.unpersist()
-    return models
-
-
-def _union(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
-    out = empty
-    for frame in frames:
-        out = out.unionByName(frame)
-    return out
-
-
 def word_vectors(spark: SparkSession, tables_dir: str, seed: int = 0, min_count: int = 1) -> DataFrame:
     """100-dimensional skip-gram word vectors per corpus."""
     tokens = corpus_jobs.corpus_tokens_frame(spark, tables_dir)
@@ -205,20 +167,17 @@ def word_vectors(spark: SparkSession, tables_dir: str, seed: int = 0, min_count:
     return fit_skip_gram(sequences, seed=seed, size=embedding.VECTOR_SIZE, min_count=min_count).words(vocabulary)
 
 
-def _document_embeddings(spark, tables_dir, seed, train_only, min_count=1):
-    """Documents of corpora without a model get zeros, like documents without known words."""
-    models = fit_corpus_models(spark, tables_dir, seed, train_only, min_count=min_count)
-    tokens = corpus_jobs.corpus_tokens_frame(spark, tables_dir)
-    columns = ["doc_id", "corpus", "split", "label", "embedding"]
-    zeros = F.array_repeat(F.lit(0.0), embedding.VECTOR_SIZE)
-    others = tokens.where(~F.col("corpus").isin(*models)).withColumn("embedding", zeros).select(columns)
-    return _union([embedding.average_vectors(m, tokens.where(F.col("corpus") == c)).select(columns) for c, m in models.items()], others)
-
-
 def document_embeddings(spark: SparkSession, tables_dir: str, seed: int = 0,
                         train_only: bool = False, min_count: int = 1) -> DataFrame:
-    """The mean word vector of every labelled document, learned without labels."""
-    return _document_embeddings(spark, tables_dir, seed, train_only, min_count)
+    """The mean word vector of every labelled document, learned without labels.
+
+    Documents without known words have a vector of zeros.
+    """
+    tokens = corpus_jobs.corpus_tokens_frame(spark, tables_dir)
+    learned = tokens.where(F.col("split") == "train") if train_only else tokens
+    sequences = embedding.subsample_tokens(learned, embedding.embedding_vocabulary(learned), seed)
+    vectors = fit_skip_gram(sequences, tokens, seed=seed, size=embedding.VECTOR_SIZE, min_count=min_count)
+    return vectors.means(tokens.select("doc_id", "corpus", "split", "label", "tokens"))
 
 
 def train_evaluate_embedding(spark: SparkSession, tables_dir: str, seed: int = 0, min_count: int = 1) -> DataFrame:
@@ -228,12 +187,19 @@ def train_evaluate_embedding(spark: SparkSession, tables_dir: str, seed: int = 0
     logistic regression is one distributed fit per corpus, the corpora fitted
     side by side. A corpus without training or without test lines is left out.
     """
-    docs = _document_embeddings(spark, tables_dir, seed, False, min_count)
+    docs = document_embeddings(spark, tables_dir, seed, min_count=min_count)
     # Several fits and scoring passes read the embeddings: materialise them once
     # in the shared checkpoint folder.
     return evaluate_vectors(cut_lineage(docs.select("doc_id", "corpus", "split", "label", F.col("embedding").alias("x"))))
 
 
+def _union(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
+    out = empty
+    for frame in frames:
+        out = out.unionByName(frame)
+    return out
+
+
 def evaluate_vectors(docs: DataFrame) -> DataFrame:
     """corpus, model, tp, fn, fp, tn, accuracy of both classifiers, trained and tested on the vectors ``x`` of ``docs``."""
     spark = docs.sparkSession
