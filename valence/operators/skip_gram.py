@@ -185,11 +185,13 @@ def fit_skip_gram(sequences: DataFrame, documents: DataFrame | None = None, seed
     mean vectors of ``documents``, with the same columns, give them here too.
     """
     width = 2 * size
+    sequences = cut_lineage(sequences.select("doc_id", "corpus", "tokens"))  # read twice
     known = sequences.select("corpus", F.size("tokens").alias("n"))
     if documents is not None:
         known = known.union(documents.select("corpus", F.lit(0)))
     groups = cut_lineage(known.groupBy("corpus").agg(group_count(F.sum("n"), group_tokens).alias("groups")))
-    rows = _dealt(sequences.select("doc_id", "corpus", "tokens"), groups).withColumn("place", uniform_hash(F.col("doc_id"), seed=seed))
+    tasks = 2 * (groups.agg(F.sum("groups")).first()[0] or 1)  # so that few groups share a task
+    rows = _dealt(sequences, groups).withColumn("place", uniform_hash(F.col("doc_id"), seed=seed))
     if documents is not None:
         others = _dealt(documents.select("doc_id", "corpus", F.array_distinct("tokens").alias("tokens")), groups)
         rows = rows.unionByName(others.withColumn("place", F.lit(None).cast("long")))
@@ -226,6 +228,7 @@ def fit_skip_gram(sequences: DataFrame, documents: DataFrame | None = None, seed
 
     versions = packed.mapInPandas(begin, BLOCKS)
     for number in range(passes):
-        texts, blocks = (frame.groupBy("corpus", "group", F.lit(number).alias("pass")) for frame in (packed, _merged(versions, width)))
+        key = ["corpus", "group", "pass"]
+        texts, blocks = (frame.withColumn("pass", F.lit(number)).repartition(tasks, *key).groupBy(*key) for frame in (packed, _merged(versions, width)))
         versions = cut_lineage(texts.cogroup(blocks).applyInPandas(train_group, BLOCKS))
     return WordVectors(versions, groups, size, min_count)
