@@ -39,9 +39,8 @@ def cut_repeated_passages(spark: SparkSession, documents: DataFrame, tables_dir:
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no ten words in a row of any benchmark item."""
-    path = work_dir(spark, "phrase-index")
-    phrase_index.build_index(documents).write.option("compression", "zstd").parquet(path)
-    found = phrase_index.search_index(spark.read.parquet(path), read_table(spark, tables_dir, "benchmark"))
+    index = phrase_index.store_index(phrase_index.build_index(documents))
+    found = phrase_index.search_index(index, read_table(spark, tables_dir, "benchmark"))
     leaks = cut_lineage(found.where(F.size("matches") > 0).select(F.col("id").alias("doc_id")).distinct())
     return documents.join(bounded_broadcast(leaks), "doc_id", "left_anti").select(documents.columns)
 

@@ -10,6 +10,7 @@ import re
 import time
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,6 +139,24 @@ def test_phrases_and_proximity(spark):
     assert expected <= near and (2, "q", 1, 3) in near and not any(doc in (3, 5) for doc, *_ in near)
 
 
+def test_a_segment_searches_only_the_phrases_it_may_hold(spark):
+    others = [" ".join(f"w{(i * k) % 97}" for k in range(1, 15)) for i in range(1, 97)]
+    table = phrase_index.cut_phrases(["p", "q", *map(str, range(96))], ["w1 w2 w3 w4", "w2 w3 w4", *others], 4)
+    row = phrase_index.build_index(spark.createDataFrame([(1, "W1 w2 w3, w4 w9 w5"), (2, "w3 w4")], "doc_id long, text string").coalesce(1)).first()
+    taken = table.take(table.possible(row.asDict(), table.marks()))
+    assert len(table.keys) > 1000 and sorted({table.names[i] for i in taken.item}) == ["0", "p", "q"]
+    assert len(taken.terms) == 4
+
+
+def test_stored_index_has_row_groups_of_few_segments(spark):
+    documents = spark.range(24).selectExpr("id as doc_id", "repeat(concat('word', id, ' '), 300000) as text").coalesce(1)
+    stored = phrase_index.store_index(phrase_index.build_index(documents))
+    groups = pq.ParquetFile(stored.inputFiles()[0].removeprefix("file://")).metadata
+    assert groups.num_rows == 24 and groups.num_row_groups > 1
+    items = spark.createDataFrame([("p", "word7 word7"), ("q", "word7 word8")], "item_id string, text string")
+    assert [(r.id, r.n_words, [m.item for m in r.matches]) for r in phrase_index.search_index(stored, items).collect() if r.matches] == [(7, 300000, ["p"])]
+
+
 def test_packed_pieces_restore_every_document(documents, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encode = packing.Tokenizer.from_file(path).encode

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from valence.llm import (block_names, chat_format, frequency_bloom, jaccard_groups, packing, phrase_index, quality_forest, repeated_windows,
                          site_style, token_counts, token_links, toxicity_pu)
-from valence.session import work_dir
 from valence.sources.tables import read_table
 
 
@@ -35,9 +34,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The index is stored in the shared work folder before it is searched.
     """
-    path = work_dir(spark, "phrase-index")
-    phrase_index.build_index(_documents(spark, tables_dir)).write.option("compression", "zstd").parquet(path)
-    found = phrase_index.search_index(spark.read.parquet(path), read_table(spark, tables_dir, "benchmark"))
+    index = phrase_index.store_index(phrase_index.build_index(_documents(spark, tables_dir)))
+    found = phrase_index.search_index(index, read_table(spark, tables_dir, "benchmark"))
     items = F.array_sort(F.array_distinct(F.col("matches.item")))
     return found.select(
         F.col("id").alias("doc_id"), "n_words", phrase_index.covered_words(F.col("matches")).alias("n_hit"),

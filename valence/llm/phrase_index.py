@@ -8,7 +8,9 @@ adds to the segments it occurs in.
 
 A search looks the query terms up in a segment, starts each phrase from its
 rarest term there, and intersects the lists of the other terms, each shifted by
-the term's offset in the phrase.
+the term's offset in the phrase. Exact phrases whose hash no run of words in the
+segment has are left out beforehand, so a segment takes time for the phrases it
+may hold and not for all phrases.
 """
 
 from __future__ import annotations
@@ -21,10 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valence.llm.words import ALPHANUMERIC, scan, text_bytes, text_slices
+from valence.llm.words import ALPHANUMERIC, Words, scan, text_bytes, text_slices, windows
+from valence.session import work_dir
 
 QUERY_BLOCK_BYTES = 32 << 20
 MATCHES = "array<struct<item: string, start: int, end: int>>"
+#: A segment is a row of several megabytes. By default, Parquet looks at its buffers after every hundred rows only.
+FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.enable.dictionary": False,
+                "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1,
+                "parquet.block.size.row.check.min": 1, "parquet.block.size.row.check.max": 1}
 
 
 def build_index(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -52,38 +59,87 @@ def build_index(documents: DataFrame, id_column: str = "doc_id", text_column: st
         segment, f"ids array<{id_type}>, first_words binary, terms binary, term_starts binary, positions binary")
 
 
+def store_index(index: DataFrame, job: str = "phrase-index") -> DataFrame:
+    """Write ``index`` to the shared work folder in row groups of a few segments, and read it back.
+
+    A reader holds one row group at a time, so its memory does not grow with the files.
+    """
+    path = work_dir(index.sparkSession, job)
+    index.write.options(**FILE_OPTIONS).parquet(path)
+    return index.sparkSession.read.schema(index.schema).parquet(path)
+
+
 def _packed(values: np.ndarray, kind: type) -> pa.Array:
     return pa.array([values.astype(kind).tobytes()], pa.binary())
 
 
 @dataclass
 class Phrases:
-    """Query phrases as rows of term numbers, -1 past a phrase's end, and the item and offset each came from."""
+    """Query phrases as rows of term numbers, -1 past a phrase's end, and the item each came from."""
 
     terms: np.ndarray
     grid: np.ndarray
     lengths: np.ndarray
     item: np.ndarray
-    names: list[str]
 
 
-def cut_phrases(names: list[str], texts: list[str | None], length: int) -> Phrases:
+@dataclass
+class PhraseTable:
+    """All query phrases, ordered by hash: where each begins in ``words``, its length and its item."""
+
+    keys: np.ndarray
+    first: np.ndarray
+    lengths: np.ndarray
+    item: np.ndarray
+    words: np.ndarray
+    names: list[str]
+
+    def take(self, at: np.ndarray) -> Phrases:
+        """The phrases with the numbers ``at``."""
+        lengths = self.lengths[at].astype(np.int64)
+        steps = np.arange(lengths.max(initial=1))
+        inside = steps < lengths[:, None]
+        terms, numbers = np.unique(self.words[(self.first[at, None] + steps)[inside]], return_inverse=True)
+        grid = np.full(inside.shape, -1)
+        grid[inside] = numbers
+        return Phrases(terms, grid, lengths, self.item[at].astype(np.int64))
+
+    def marks(self) -> np.ndarray:
+        """Which leading bits the hashes have, so that most other hashes need no search."""
+        bits = min(len(self.keys).bit_length() + 4, 26)
+        marks = np.zeros(1 << bits, bool)
+        marks[self.keys >> np.uint64(64 - bits)] = True
+        return marks
+
+    def possible(self, row: dict, marks: np.ndarray) -> np.ndarray:
+        """Numbers of the phrases whose hash some run of words in a segment has, which includes all that occur there."""
+        first = np.frombuffer(row["first_words"], np.int32).astype(np.int64)
+        hashes = np.zeros(first[-1], np.uint64)
+        sizes = np.diff(np.append(np.frombuffer(row["term_starts"], np.int32), first[-1]))
+        hashes[np.frombuffer(row["positions"], np.int32)] = np.repeat(np.frombuffer(row["terms"], np.uint64), sizes)
+        words = Words(None, None, np.repeat(np.arange(len(first) - 1), np.diff(first)), first, hashes)
+        shift = np.uint64(65 - len(marks).bit_length())
+        runs = (windows(words, int(size))[0] for size in np.unique(self.lengths))
+        found = np.unique(np.concatenate([np.zeros(0, np.uint64), *(hashes[marks[hashes >> shift]] for hashes in runs)]))
+        begin, end = (np.searchsorted(self.keys, found, side) for side in ("left", "right"))
+        same = end - begin
+        return np.repeat(begin - np.cumsum(same) + same, same) + np.arange(same.sum())
+
+
+def cut_phrases(names: list[str], texts: list[str | None], length: int) -> PhraseTable:
     """Every ``length`` consecutive words of each text; a shorter text is one phrase, one without words none."""
     words = scan(*text_bytes(pa.array(texts, pa.string())), ALPHANUMERIC, fold_case=True)
-    terms, numbers = np.unique(words.hashes, return_inverse=True)
-    firsts, items, lengths = [], [], []
-    for item, count in enumerate(words.counts):
-        if count:
-            begins = np.arange(words.first[item], words.first[item] + max(1, count - length + 1))
-            firsts.append(begins)
-            items.append(np.full(len(begins), item))
-            lengths.append(np.full(len(begins), min(count, length)))
-    if not firsts:
-        return Phrases(terms, np.zeros((0, length), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), names)
-    first, size = np.concatenate(firsts), np.concatenate(lengths)
-    steps = np.arange(length)
-    grid = np.where(steps < size[:, None], numbers[np.minimum(first[:, None] + steps, len(numbers) - 1)], -1)
-    return Phrases(terms, grid, size, np.concatenate(items), names)
+    keys, first, lengths = [], [], []
+    for size in range(1, length + 1):
+        hashes, at = windows(words, size)
+        taken = np.full(len(at), True) if size == length else words.counts[words.doc[at]] == size
+        keys.append(hashes[taken])
+        first.append(at[taken])
+        lengths.append(np.full(taken.sum(), size))
+    keys, first, lengths = (np.concatenate(parts) for parts in (keys, first, lengths))
+    order = np.argsort(keys, kind="stable")
+    first = first[order]
+    return PhraseTable(keys[order], first.astype(np.int32), lengths[order].astype(np.int32), words.doc[first].astype(np.int32), words.hashes, names)
 
 
 class Segment:
@@ -171,13 +227,16 @@ def _runs(item: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndar
     return item[new], start[new], reach[last]
 
 
-def _search_block(index: DataFrame, phrases: Phrases, span: int | None, every: bool) -> DataFrame:
+def _search_block(index: DataFrame, table: PhraseTable, span: int | None, every: bool) -> DataFrame:
     id_type = index.schema["ids"].dataType.elementType.simpleString()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrases, marks = table.take(np.arange(len(table.keys) if span else 0)), table.marks()
         for batch in batches:
             for number in range(len(batch)):
                 row = {name: batch.column(name)[number].as_buffer() for name in ("first_words", "terms", "term_starts", "positions")}
+                if not span:
+                    phrases = table.take(table.possible(row, marks))
                 segment = Segment(row, phrases.terms)
                 found = segment.proximity_matches(phrases, span) if span else segment.phrase_matches(phrases)
                 owner = segment.owner(found[1])
@@ -187,7 +246,7 @@ def _search_block(index: DataFrame, phrases: Phrases, span: int | None, every: b
                 counts = np.bincount(owner, minlength=len(segment.first) - 1)
                 begins = segment.first[owner[order]]
                 matches = pa.StructArray.from_arrays(
-                    [pa.array([phrases.names[i] for i in item[order]], pa.string()),
+                    [pa.array([table.names[i] for i in item[order]], pa.string()),
                      pa.array(start[order] - begins, pa.int32()), pa.array(end[order] - begins, pa.int32())],
                     ["item", "start", "end"])
                 out = pa.RecordBatch.from_arrays(
